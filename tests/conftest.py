@@ -59,10 +59,6 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -77,11 +73,30 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    def k(x):
+        if isinstance(x, float):
+            return (False, "float", "nan" if math.isnan(x) else f"{x:.3e}")
+        if isinstance(x, tuple):
+            return (False, "tuple", str(tuple(k(y) for y in x[:8])))
+        return (x is None, str(type(x)), str(x))
+
+    return tuple(k(x) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(df, data_dir: str, sql: str, ordered: bool = False):
-    """The Spark result and the DuckDB result of ``sql`` hold the same rows (floats to 6 places)."""
+    """The Spark result and the DuckDB result of ``sql`` hold the same rows (floats within 1e-9)."""
     cols, expected = duck_rows(data_dir, sql)
     assert list(df.columns) == list(cols), (df.columns, cols)
     got = [tuple(_norm(x) for x in r) for r in df.collect()]
@@ -91,4 +106,4 @@ def assert_same_rows(df, data_dir: str, sql: str, ordered: bool = False):
         want = sorted(want, key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w), (g, w)

@@ -264,7 +264,7 @@ def alert_levels(dets: DataFrame, alerts: DataFrame, high: float = 0.8) -> DataF
     safety = F.coalesce("_safety", F.lit(False))
     level = F.when((F.col("confidence") >= high) & safety, "safety").when(F.col("confidence") >= high, "high").otherwise("low")
     return j.select(
-        *[c for c in dets.columns if c not in ("sound_class", "confidence", "agreement")],
+        *[c for c in dets.columns if c not in ("sound_class", "confidence")],
         "sound_class",
         "confidence",
         level.alias("alert_level"),

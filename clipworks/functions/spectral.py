@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipworks.functions import signal as S
+
 FRAME_LENGTH = 2048
 HOP = 512
 ROLLOFF_SHARE = 0.85
@@ -40,16 +42,16 @@ def frame_magnitudes(frames: np.ndarray) -> np.ndarray:
     return np.abs(np.fft.rfft(frames * periodic_hann(frames.shape[1]), axis=1))
 
 
-def _frame_rms(frames: np.ndarray) -> np.ndarray:
+def frame_rms(frames: np.ndarray) -> np.ndarray:
     return np.sqrt(np.mean(frames * frames, axis=1))
 
 
-def _frame_zcr(frames: np.ndarray) -> np.ndarray:
+def frame_zcr(frames: np.ndarray) -> np.ndarray:
     positive = frames >= 0
     return np.count_nonzero(positive[:, 1:] != positive[:, :-1], axis=1) / frames.shape[1]
 
 
-def _spectral(mag: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def spectral_shape(mag: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per-frame centroid, roll-off frequency and bandwidth; 0 for frames whose magnitudes sum to 0."""
     n_fft = 2 * (mag.shape[1] - 1)
     freqs = np.arange(mag.shape[1]) * rate / n_fft
@@ -80,10 +82,10 @@ def _features_of(x, rate) -> dict:
     if x is None or len(x) == 0 or rate is None:
         return {k: None for k in FRAME_FEATURES.names}
     fr = frames_of(np.asarray(x, dtype=np.float64))
-    centroid, rolloff, bandwidth = _spectral(frame_magnitudes(fr), float(rate))
+    centroid, rolloff, bandwidth = spectral_shape(frame_magnitudes(fr), float(rate))
     return {
-        "rms": _frame_rms(fr).tolist(),
-        "zcr": _frame_zcr(fr).tolist(),
+        "rms": frame_rms(fr).tolist(),
+        "zcr": frame_zcr(fr).tolist(),
         "centroid": centroid.tolist(),
         "rolloff": rolloff.tolist(),
         "bandwidth": bandwidth.tolist(),
@@ -115,8 +117,6 @@ def whole_clip_peak(samples: pd.Series) -> pd.DataFrame:
 
 def four_stats(values: Column, prefix: str) -> list[Column]:
     """Mean, population std, max and min of an array of per-frame values (Spark expressions)."""
-    from clipworks.functions import signal as S
-
     m = S.mean(values)
     return [
         m.alias(f"{prefix}_mean"),
@@ -124,3 +124,22 @@ def four_stats(values: Column, prefix: str) -> list[Column]:
         F.array_max(values).alias(f"{prefix}_max"),
         F.array_min(values).alias(f"{prefix}_min"),
     ]
+
+
+def stat_struct(values: Column) -> Column:
+    """``struct(mean, std, max, min)`` of an array of per-frame values (population std)."""
+    m = S.mean(values)
+    return F.struct(
+        m.alias("mean"), S.std_pop(values, m).alias("std"), F.array_max(values).alias("max"), F.array_min(values).alias("min")
+    )
+
+
+def row_stats(matrix: Column, index: str) -> Column:
+    """Per row of a (rows x frames) matrix, ``struct(index, mean, std, max, min)``; an array of structs."""
+    return F.transform(matrix, lambda row, i: F.struct(i.alias(index), *[stat_struct(row)[k].alias(k) for k in ("mean", "std", "max", "min")]))
+
+
+def stat_values(values: Column) -> Column:
+    """``[mean, std, max, min]`` of an array of per-frame values."""
+    s = stat_struct(values)
+    return F.array(s["mean"], s["std"], s["max"], s["min"])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipworks.functions import signal as S
+from clipworks.functions import timbre as TB
 from clipworks.functions.columns import expected_path, pct
 from clipworks.schemas import CLIP_META_COLUMNS
 
@@ -226,3 +227,22 @@ def sample_statistics(waves: DataFrame) -> DataFrame:
         F.array_min("samples").cast("double").alias("min"),
         S.median("samples").alias("median"),
     )
+
+
+def resampled_clips(waves: DataFrame, rate: int = 16000, seconds: float | None = None) -> DataFrame:
+    """Decoded clips converted to ``rate`` samples per second (band-limited), in float32.
+
+    With ``seconds`` only each clip's first ``seconds`` at its own rate are converted, the way
+    a decoder reading a fixed duration would.  Undecoded clips are left out; empty ones stay empty.
+    """
+    base = waves.where(F.col("samples").isNotNull() & F.col("sample_rate").isNotNull())
+    samples = F.col("samples")
+    if seconds is not None:
+        samples = F.slice(samples, 1, F.floor(F.lit(seconds) * F.col("sample_rate")).cast("int"))
+    converted = base.select(
+        "clip_id",
+        F.col("sample_rate").alias("source_rate"),
+        F.lit(int(rate)).alias("sample_rate"),
+        TB.resampled(samples, F.col("sample_rate"), F.lit(float(rate))).alias("samples"),
+    )
+    return converted.withColumn("n_samples", F.size("samples").cast("int"))

@@ -212,6 +212,15 @@ FROM n
 """
 
 
+def resample_clips(spark: SparkSession, data_dir: str, rate: int = 16000, seconds: float | None = None) -> DataFrame:
+    """Every decoded clip converted to a common rate (16 kHz, the embedding network's input rate).
+
+    Chain with :func:`clipworks.operators.quality.fixed_length_clips` for fixed 3-second
+    inputs; ``seconds`` converts only each clip's head.
+    """
+    return ops.resampled_clips(Corpus(spark, data_dir).clip_waves, rate, seconds)
+
+
 def sample_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, population std, max, min and median of each non-empty decoded clip."""
     return ops.sample_statistics(Corpus(spark, data_dir).clip_waves)

@@ -1,5 +1,6 @@
-"""Embedding jobs: pooled clip vectors, failed embeddings, standardised vectors, the training
-matrix of all splits and per-split coverage.  ``*_SQL`` constants state results for DuckDB."""
+"""Embedding jobs: frame embeddings from a user-supplied network, pooled clip vectors, failed
+embeddings, standardised vectors, the training matrix of all splits and per-split coverage.
+``*_SQL`` constants state results for DuckDB."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clipworks.operators import corpus as corpus_ops
 from clipworks.operators import embeddings as ops
+from clipworks.operators import inference, quality
 from clipworks.plans.splits import split_rows
 from clipworks.plans.tables import Corpus
 from clipworks.sources.sinks import write_table
@@ -95,3 +97,18 @@ def embedding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = split_rows(spark, data_dir)
     matrix = ops.training_matrix(labelled, ops.mean_pooled(c.frame_embeddings), corpus_ops.label_encoding(c.target_classes))
     return ops.coverage(labelled, c.frame_embeddings, matrix)
+
+
+def frame_embedding_inference(
+    spark: SparkSession, data_dir: str, load_network, rate: int = 16000, seconds: float = 3.0
+) -> DataFrame:
+    """Per-frame embeddings of every decoded clip from a user-supplied network.
+
+    Each clip's first ``seconds`` are converted to ``rate`` (the network's input rate), peak
+    normalised when louder than full scale and zero padded to exactly ``seconds``; the
+    network, built by ``load_network`` once per task, turns each into frame vectors.
+    The result has the layout of the ``frame_embeddings`` table.
+    """
+    waves = Corpus(spark, data_dir).clip_waves.where(F.size("samples") > 0)
+    clips = quality.fixed_length_clips(quality.resampled_clips(waves, rate, seconds), seconds)
+    return inference.frame_embeddings(clips, load_network)

@@ -1,14 +1,19 @@
 """Signal-feature jobs over decoded clips: framed energy, zero crossings, spectral centroid,
-roll-off and bandwidth (2048-sample frames, hop 512, centred), and the whole-clip peak frequency.
+roll-off and bandwidth (2048-sample frames, hop 512, centred), the whole-clip peak frequency,
+cepstral coefficients, spectral contrast, chroma and the 196-wide hand-made feature vector.
 ``*_SQL`` constants state the framed-energy and zero-crossing results for the DuckDB checks;
-the spectral ones are checked against a direct DFT in the tests."""
+the spectral ones are checked against a direct DFT in the tests.
+
+Every job is a projection of the waveform scan: each clip's per-frame values are computed
+where its row is read, and only per-clip summaries leave the task (no shuffle)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipworks.functions import spectral as SP
+from clipworks.functions import timbre as TB
 from clipworks.plans.tables import Corpus
 
 
@@ -89,3 +94,122 @@ def peak_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("p.peak_bin") * F.col("sample_rate").cast("double") / F.col("_n")).alias("peak_hz"),
         F.col("p.peak_magnitude").alias("peak_magnitude"),
     )
+
+
+def _clips(spark: SparkSession, data_dir: str, rate: float | None) -> DataFrame:
+    """Non-empty decoded clips, converted to ``rate`` when one is given."""
+    waves = Corpus(spark, data_dir).clip_waves.where(F.size("samples") > 0)
+    if rate is None:
+        return waves.select("clip_id", "sample_rate", "samples")
+    return waves.select(
+        "clip_id", F.lit(int(rate)).alias("sample_rate"), TB.resampled("samples", "sample_rate", F.lit(float(rate))).alias("samples")
+    )
+
+
+def _row_stats(clips: DataFrame, udf, index: str) -> DataFrame:
+    m = udf("samples", "sample_rate").alias("_m")
+    per_clip = clips.select("clip_id", "sample_rate", m)
+    stats = per_clip.select(
+        "clip_id", "sample_rate", F.size(F.col("_m")[0]).cast("int").alias("n_frames"), F.inline(SP.row_stats(F.col("_m"), index))
+    )
+    return stats.select("clip_id", "sample_rate", "n_frames", index, "mean", "std", "max", "min")
+
+
+def mfcc_stats(spark: SparkSession, data_dir: str, rate: float | None = None) -> DataFrame:
+    """Thirteen cepstral coefficients per frame of each clip, each summarised by mean, std, max and min.
+
+    One row per clip and coefficient (0..12).  Clips are analysed at their stored rate unless
+    ``rate`` asks for a conversion first.
+    """
+    return _row_stats(_clips(spark, data_dir, rate), TB.mfcc_frames, "coefficient")
+
+
+def spectral_contrast_stats(spark: SparkSession, data_dir: str, rate: float = 22050.0) -> DataFrame:
+    """Seven-band spectral contrast per frame of each clip, each band summarised by four statistics.
+
+    The octave bands reach 6.4-12.8 kHz, so clips are converted to ``rate`` (22,050 Hz, the
+    analysis rate of the hand-made features) first.  One row per clip and band (0..6).
+    """
+    return _row_stats(_clips(spark, data_dir, rate), TB.contrast_frames, "band")
+
+
+def chroma_stats(spark: SparkSession, data_dir: str, rate: float | None = None) -> DataFrame:
+    """Twelve pitch-class energies per frame of each clip, each summarised by four statistics.
+
+    One row per clip and pitch class (0 = C .. 11 = B, named in ``pitch_class``).
+    """
+    stats = _row_stats(_clips(spark, data_dir, rate), TB.chroma_frames, "pitch_index")
+    names = F.element_at(F.array(*[F.lit(p) for p in TB.PITCH_CLASSES]), F.col("pitch_index") + 1)
+    return stats.select("clip_id", "sample_rate", "n_frames", "pitch_index", names.alias("pitch_class"), "mean", "std", "max", "min")
+
+
+VECTOR_WIDTH = 196
+
+_STATS = ("mean", "std", "max", "min")
+
+# Names of the hand-made vector's positions, in order.
+HANDCRAFTED_NAMES = (
+    [f"sample_{s}" for s in (*_STATS, "median")]
+    + [f"rms_{s}" for s in _STATS]
+    + [f"mfcc{i}_{s}" for i in range(TB.N_MFCC) for s in _STATS]
+    + [f"centroid_{s}" for s in _STATS]
+    + [f"rolloff_{s}" for s in _STATS]
+    + [f"zcr_{s}" for s in _STATS]
+    + [f"contrast{i}_{s}" for i in range(TB.CONTRAST_BANDS + 1) for s in _STATS]
+    + [f"chroma{i}_{s}" for i in range(TB.N_CHROMA) for s in _STATS]
+    + ["tempo", "peak_hz"]
+    + [f"bandwidth_{s}" for s in _STATS]
+)
+HANDCRAFTED_NAMES += [f"pad{i}" for i in range(VECTOR_WIDTH - len(HANDCRAFTED_NAMES))]
+
+
+def _per_row(matrix: Column) -> Column:
+    return F.flatten(F.transform(matrix, SP.stat_values))
+
+
+def handcrafted_vector(d: Column, width: int = VECTOR_WIDTH) -> Column:
+    """The fixed-order vector from a :data:`clipworks.functions.timbre.DESCRIPTORS` struct, zero padded or cut to ``width``.
+
+    Order: five sample statistics, RMS, 13 cepstral coefficients, centroid, roll-off,
+    zero-crossing rate, 7 contrast bands, 12 chroma classes (four statistics each), tempo
+    (not estimated: 0), peak frequency, bandwidth.
+    """
+    parts = F.concat(
+        d["samples"],
+        SP.stat_values(d["rms"]),
+        _per_row(d["mfcc"]),
+        SP.stat_values(d["centroid"]),
+        SP.stat_values(d["rolloff"]),
+        SP.stat_values(d["zcr"]),
+        _per_row(d["contrast"]),
+        _per_row(d["chroma"]),
+        F.array(F.lit(0.0), d["peak_hz"]),
+        SP.stat_values(d["bandwidth"]),
+        F.array_repeat(F.lit(0.0), width),
+    )
+    return F.slice(parts, 1, width).cast("array<float>")
+
+
+def handcrafted_features(waves: DataFrame, rate: float = 22050.0, seconds: float = 3.0) -> DataFrame:
+    """``(clip_id, sample_rate, n_samples, features)`` of every non-empty clip of ``waves``.
+
+    Each clip is cut to its first ``seconds`` at its own rate, converted to ``rate`` and
+    described; the vector is float32 like the models expect.
+    """
+    described = waves.where(F.size("samples") > 0).select(
+        "clip_id", TB.descriptor_udf(float(rate), float(seconds))("samples", "sample_rate").alias("_d")
+    )
+    return described.select(
+        "clip_id",
+        F.lit(int(rate)).alias("sample_rate"),
+        F.col("_d.n_samples").alias("n_samples"),
+        handcrafted_vector(F.col("_d")).alias("features"),
+    )
+
+
+def handcrafted_feature_vectors(spark: SparkSession, data_dir: str, rate: float = 22050.0, seconds: float = 3.0) -> DataFrame:
+    """The 196-wide hand-made feature vector of every decoded clip (first 3 s at 22,050 Hz).
+
+    155 positions are computed, the rest are zero padding; :data:`HANDCRAFTED_NAMES` names them.
+    """
+    return handcrafted_features(Corpus(spark, data_dir).clip_waves, rate, seconds)

@@ -34,8 +34,9 @@ def rms(samples: str | Column = "samples") -> Column:
 
 
 def peak(samples: str | Column = "samples") -> Column:
-    """Largest absolute sample, in double."""
-    return F.array_max(F.transform(_c(samples), lambda x: F.abs(x))).cast("double")
+    """Largest absolute sample, in double: the larger of the maximum and the negated minimum (native array functions)."""
+    s = _c(samples)
+    return F.greatest(F.array_max(s), -F.array_min(s)).cast("double")
 
 
 def _count_below(samples: Column, threshold: Column) -> Column:
@@ -43,7 +44,8 @@ def _count_below(samples: Column, threshold: Column) -> Column:
 
     The threshold rides in the accumulator's initial value, which is evaluated once per row,
     so the plan stays linear in the clip length even when the optimiser inlines an
-    expensive threshold expression (such as the clip's peak) into this one.
+    expensive threshold expression (such as the clip's peak, when nothing else reads it)
+    into this one.
     """
     zero = F.struct(F.lit(0).cast("int").alias("n"), threshold.alias("t"))
     acc = F.aggregate(
@@ -73,7 +75,9 @@ def mean(samples: str | Column = "samples") -> Column:
 def std_pop(samples: str | Column = "samples", mean_col: Column | None = None) -> Column:
     """Population standard deviation (divide by n), two passes in double.
 
-    The mean is carried in the accumulator (evaluated once per row), see :func:`_count_below`.
+    The mean rides in the accumulator's initial value, which is evaluated once per row, so
+    the plan stays linear in the array length even when ``mean_col`` is an expression over
+    the same array (as for the short per-frame series).
     """
     s = _c(samples)
     m = mean(s) if mean_col is None else mean_col
@@ -88,9 +92,12 @@ def std_pop(samples: str | Column = "samples", mean_col: Column | None = None) -
     return F.sqrt(F.try_divide(acc["d"], F.size(s).cast("double")))
 
 
-def median(samples: str | Column = "samples") -> Column:
-    """Median; an even count gives the mean of the two middle values."""
-    s = F.array_sort(_c(samples))
+def median_of_sorted(sorted_samples: str | Column) -> Column:
+    """Median of an ascending array; an even count gives the mean of the two middle values.
+
+    Sort once with ``sort_array`` in an earlier projection and pass that column.
+    """
+    s = _c(sorted_samples)
     n = F.size(s)
     lo = F.element_at(s, ((n + 1) / 2).cast("int")).cast("double")
     hi = F.element_at(s, (n / 2 + 1).cast("int")).cast("double")

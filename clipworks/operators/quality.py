@@ -217,32 +217,19 @@ def fixed_length_clips(waves: DataFrame, seconds: float = 3.0, normalise_above:
 
 
 def sample_statistics(waves: DataFrame) -> DataFrame:
-    """Mean, population std, max, min and median of each non-empty clip, in double."""
-    base = waves.where(F.size("samples") > 0).select("clip_id", "samples", S.mean("samples").alias("mean"))
+    """Mean, population std, max, min and median of each non-empty clip, in double.
+
+    The sorted samples are projected first (native ``sort_array``) and read several times by
+    the median, so the optimiser keeps them as one computed column.
+    """
+    base = waves.where(F.size("samples") > 0).select(
+        "clip_id", "samples", S.mean("samples").alias("mean"), F.sort_array("samples").alias("_sorted")
+    )
     return base.select(
         "clip_id",
         "mean",
         S.std_pop("samples", F.col("mean")).alias("std"),
         F.array_max("samples").cast("double").alias("max"),
         F.array_min("samples").cast("double").alias("min"),
-        S.median("samples").alias("median"),
-    )
-
-
-def resampled_clips(waves: DataFrame, rate: int = 16000, seconds: float | None = None) -> DataFrame:
-    """Decoded clips converted to ``rate`` samples per second (band-limited), in float32.
-
-    With ``seconds`` only each clip's first ``seconds`` at its own rate are converted, the way
-    a decoder reading a fixed duration would.  Undecoded clips are left out; empty ones stay empty.
-    """
-    base = waves.where(F.col("samples").isNotNull() & F.col("sample_rate").isNotNull())
-    samples = F.col("samples")
-    if seconds is not None:
-        samples = F.slice(samples, 1, F.floor(F.lit(seconds) * F.col("sample_rate")).cast("int"))
-    converted = base.select(
-        "clip_id",
-        F.col("sample_rate").alias("source_rate"),
-        F.lit(int(rate)).alias("sample_rate"),
-        TB.resampled(samples, F.col("sample_rate"), F.lit(float(rate))).alias("samples"),
+        S.median_of_sorted("_sorted").alias("median"),
     )
-    return converted.withColumn("n_samples", F.size("samples").cast("int"))

@@ -16,6 +16,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipworks.sources.sinks import require_rows
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -54,6 +56,8 @@ def model_frame(matrix: DataFrame, n_classes: int, weights: DataFrame | None = N
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()):
+    """Fit the forest; stops with :class:`clipworks.sources.sinks.EmptyResultError` when ``train`` is empty."""
+    require_rows(train, "forest training")
     forest = RandomForestClassifier(
         numTrees=settings.num_trees,
         maxDepth=settings.max_depth,
@@ -108,6 +112,7 @@ def fit_network_early_stopping(train: DataFrame, validation: DataFrame, n_featur
     training stops after ``patience`` rounds without gain or ``max_rounds`` rounds.
     Returns ``(best_model, rounds_run, best_accuracy)``.
     """
+    require_rows(train, "network training")
     layers = [n_features, *settings.hidden, n_classes]
     best, best_acc, since_best, weights = None, -1.0, 0, None
     rounds = 0

@@ -19,7 +19,8 @@ BLOCK = 4096
 def run_starts(rows: DataFrame, keys: list[str], pos: str, block: int = BLOCK) -> DataFrame:
     """``rows`` with ``run_start``: the first position of the run of consecutive positions holding each row.
 
-    ``rows`` must hold each ``(keys, pos)`` once; positions are integers.
+    ``rows`` must hold each ``(keys, pos)`` once; positions are integers.  It is read three
+    times, so pass a stored or materialised table when it is expensive to compute.
     """
     shifted = rows.select(*keys, (F.col(pos) + 1).alias(pos))
     firsts = rows.join(shifted, [*keys, pos], "left_anti").select(*keys, pos, F.lit(True).alias("_first"))

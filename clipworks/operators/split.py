@@ -161,3 +161,17 @@ def weighted_split_summary(split_rows: DataFrame, weights: DataFrame) -> DataFra
         (F.col("n") * F.col("weight")).alias("weighted_n"),
         pct(F.col("n"), split_total).alias("share"),
     )
+
+
+def split_leakage(split_rows: DataFrame, names: tuple[str, ...] = SPLITS) -> DataFrame:
+    """Source recordings (``fsID``) whose clips sit in more than one split, with clips per split.
+
+    Slices of one recording share its sound, so a recording spread over training and
+    evaluation splits inflates the measured accuracy.  One grouped aggregate by recording
+    (combined map-side, so a recording holding a large share of the rows stays cheap).
+    """
+    counts = [F.count_if(F.col("split") == n).alias(n) for n in names]
+    per = split_rows.where(F.col("fsID").isNotNull()).groupBy("fsID").agg(
+        F.count(F.lit(1)).alias("clips"), F.count_distinct("split").alias("n_splits"), *counts
+    )
+    return per.where(F.col("n_splits") > 1).select("fsID", "clips", "n_splits", *names)

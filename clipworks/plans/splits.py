@@ -133,3 +133,8 @@ SELECT nz.class, nz.split, nz.n, w.weight, nz.n * w.weight AS weighted_n,
        100.0 * nz.n / sum(nz.n) OVER (PARTITION BY nz.split) AS share
 FROM nz LEFT JOIN w USING (class)
 """
+
+
+def split_leakage(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Recordings whose cleaned clips the stratified split put into more than one split."""
+    return ops.split_leakage(split_rows(spark, data_dir, seed))

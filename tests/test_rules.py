@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clipworks.functions import signal as S
 from clipworks.operators import corpus, quality, scoring, split
+from clipworks.plans import splits
 from clipworks.schemas import CLIP_META
 
 META_COLS = [f.name for f in CLIP_META.fields]
@@ -194,3 +195,14 @@ def test_gate_and_alert_levels(spark):
     assert graded["a"]["immediate"] and not graded["b"]["immediate"]
     assert (graded["d"]["label"], graded["d"]["priority"]) == ("other", "low")
     assert graded["c"]["confidence_text"] == "79.0%"
+
+
+def test_split_leakage_matches_the_split(spark, data_dir):
+    rows = splits.split_rows(spark, data_dir).collect()
+    per = {}
+    for r in rows:
+        if r["fsID"] is not None:
+            per.setdefault(r["fsID"], []).append(r["split"])
+    want = {k: (len(v), len(set(v)), v.count("train"), v.count("validation"), v.count("test")) for k, v in per.items() if len(set(v)) > 1}
+    got = {r["fsID"]: tuple(r)[1:] for r in splits.split_leakage(spark, data_dir).collect()}
+    assert got == want

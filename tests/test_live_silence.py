@@ -12,6 +12,7 @@ import pytest
 
 from clipworks.operators.runs import run_starts
 from clipworks.plans import packets
+from clipworks.streaming import silence
 from conftest import assert_same_rows
 
 
@@ -89,3 +90,24 @@ def test_silence_report_matches_sql(spark, packets_dir):
 def test_silence_report_on_given_tables(spark, data_dir, odd_dir):
     for folder in (data_dir, odd_dir):
         assert_same_rows(packets.silence_report(spark, folder), folder, packets.SILENCE_REPORT_SQL)
+
+
+def test_streaming_notices_follow_the_batch_runs(spark, packets_dir, tmp_path):
+    runs = packets.silence_report(spark, packets_dir).collect()
+    notices = silence.silence_notice_stream(spark, packets_dir, str(tmp_path / "monitor"), lateness="1 second").collect()
+    want = sorted(
+        (r["device_id"], r["first_window"], r["first_window"] + 10 * k - 1, 10 * k)
+        for r in runs
+        for k in range(1, r["reports"] + 1)
+    )
+    got = sorted((n["device_id"], n["first_window"], n["window_no"], n["windows"]) for n in notices)
+    assert want and got == want
+    first = {(r["device_id"], r["first_window"]): r["silent_from"] for r in runs}
+    assert all(n["silent_from"] == first[(n["device_id"], n["first_window"])] for n in notices)
+
+
+def test_streaming_monitor_resumes_without_repeats(spark, packets_dir, tmp_path):
+    out = str(tmp_path / "monitor")
+    first = silence.silence_notice_stream(spark, packets_dir, out, lateness="1 second").count()
+    again = silence.silence_notice_stream(spark, packets_dir, out, lateness="1 second").count()
+    assert first == again > 0

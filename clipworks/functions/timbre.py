@@ -185,19 +185,28 @@ MATRIX = T.ArrayType(T.ArrayType(T.DoubleType()))
 
 
 def _matrix_udf(compute):
-    """Arrow-batched per-clip function returning a (rows x frames) matrix; null for empty clips."""
+    """Factory of Arrow-batched per-clip functions returning a (rows x frames) matrix; null for empty clips.
 
-    def one(x, rate):
-        if x is None or len(x) == 0 or rate is None:
-            return None
-        fr = frames_of(np.asarray(x, dtype=np.float64))
-        return compute(fr, float(rate)).tolist()
+    With ``new_rate`` each clip is converted inside the same Python pass, so its samples
+    cross the Arrow boundary once.
+    """
 
-    @F.pandas_udf(MATRIX)
-    def per_clip(samples: pd.Series, rate: pd.Series) -> pd.Series:
-        return pd.Series([one(x, r) for x, r in zip(samples, rate)])
+    def make(new_rate: float | None = None):
+        def one(x, rate):
+            if x is None or len(x) == 0 or rate is None:
+                return None
+            y, r = np.asarray(x, dtype=np.float64), float(rate)
+            if new_rate is not None:
+                y, r = resample(y, r, new_rate).astype(np.float32).astype(np.float64), float(new_rate)
+            return compute(frames_of(y), r).tolist()
 
-    return per_clip
+        @F.pandas_udf(MATRIX)
+        def per_clip(samples: pd.Series, rate: pd.Series) -> pd.Series:
+            return pd.Series([one(x, r) for x, r in zip(samples, rate)])
+
+        return per_clip
+
+    return make
 
 
 mfcc_frames = _matrix_udf(lambda fr, rate: mfcc(power_spectra(fr), rate))

@@ -96,19 +96,11 @@ def peak_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _clips(spark: SparkSession, data_dir: str, rate: float | None) -> DataFrame:
-    """Non-empty decoded clips, converted to ``rate`` when one is given."""
+def _row_stats(spark: SparkSession, data_dir: str, udf_factory, index: str, rate: float | None) -> DataFrame:
+    """One row per non-empty clip and matrix row: four statistics over the frames."""
     waves = Corpus(spark, data_dir).clip_waves.where(F.size("samples") > 0)
-    if rate is None:
-        return waves.select("clip_id", "sample_rate", "samples")
-    return waves.select(
-        "clip_id", F.lit(int(rate)).alias("sample_rate"), TB.resampled("samples", "sample_rate", F.lit(float(rate))).alias("samples")
-    )
-
-
-def _row_stats(clips: DataFrame, udf, index: str) -> DataFrame:
-    m = udf("samples", "sample_rate").alias("_m")
-    per_clip = clips.select("clip_id", "sample_rate", m)
+    out_rate = F.col("sample_rate") if rate is None else F.lit(int(rate))
+    per_clip = waves.select("clip_id", out_rate.alias("sample_rate"), udf_factory(rate)("samples", "sample_rate").alias("_m"))
     stats = per_clip.select(
         "clip_id", "sample_rate", F.size(F.col("_m")[0]).cast("int").alias("n_frames"), F.inline(SP.row_stats(F.col("_m"), index))
     )
@@ -121,7 +113,7 @@ def mfcc_stats(spark: SparkSession, data_dir: str, rate: float | None = None) ->
     One row per clip and coefficient (0..12).  Clips are analysed at their stored rate unless
     ``rate`` asks for a conversion first.
     """
-    return _row_stats(_clips(spark, data_dir, rate), TB.mfcc_frames, "coefficient")
+    return _row_stats(spark, data_dir, TB.mfcc_frames, "coefficient", rate)
 
 
 def spectral_contrast_stats(spark: SparkSession, data_dir: str, rate: float = 22050.0) -> DataFrame:
@@ -130,7 +122,7 @@ def spectral_contrast_stats(spark: SparkSession, data_dir: str, rate: float = 22
     The octave bands reach 6.4-12.8 kHz, so clips are converted to ``rate`` (22,050 Hz, the
     analysis rate of the hand-made features) first.  One row per clip and band (0..6).
     """
-    return _row_stats(_clips(spark, data_dir, rate), TB.contrast_frames, "band")
+    return _row_stats(spark, data_dir, TB.contrast_frames, "band", rate)
 
 
 def chroma_stats(spark: SparkSession, data_dir: str, rate: float | None = None) -> DataFrame:
@@ -138,7 +130,7 @@ def chroma_stats(spark: SparkSession, data_dir: str, rate: float | None = None)
 
     One row per clip and pitch class (0 = C .. 11 = B, named in ``pitch_class``).
     """
-    stats = _row_stats(_clips(spark, data_dir, rate), TB.chroma_frames, "pitch_index")
+    stats = _row_stats(spark, data_dir, TB.chroma_frames, "pitch_index", rate)
     names = F.element_at(F.array(*[F.lit(p) for p in TB.PITCH_CLASSES]), F.col("pitch_index") + 1)
     return stats.select("clip_id", "sample_rate", "n_frames", "pitch_index", names.alias("pitch_class"), "mean", "std", "max", "min")
 

@@ -116,7 +116,7 @@ def clean_clips_job(
 ) -> DataFrame:
     """The cleaning job: target rows whose clip passed the decode and quality checks.
 
-    With ``output_dir`` it writes (each replacing earlier output) the cleaned clip table, the
+    With ``output_dir`` it writes (as new tables) the cleaned clip table, the
     decode failures, the quality table and the retention report, and returns the cleaned table
     as written.  When no clip passes it stops before writing anything.
     """

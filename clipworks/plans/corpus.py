@@ -1,8 +1,8 @@
 """Corpus jobs: check, filter and profile the clip metadata against the folder listing.
 
 Every job takes ``(spark, data_dir)`` (a folder holding the corpus tables) and returns a
-DataFrame.  Jobs that persist a table take an ``output_dir`` and write there, replacing
-earlier output.  The ``*_SQL`` constants state each result in plain SQL over the same
+DataFrame.  Jobs that persist a table take an ``output_dir`` and write new tables there
+(an existing table at the same place stops the job instead of being replaced).  The ``*_SQL`` constants state each result in plain SQL over the same
 tables (as views named like the tables); the test-suite runs them in DuckDB to check the
 Spark plans.
 """

@@ -248,7 +248,7 @@ FROM pairs JOIN tru USING (clip_id) GROUP BY y_true
 def evaluate_stored_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluation job of a scored split: per-model accuracy, with the full report written beside it.
 
-    With ``output_dir`` it writes (replacing earlier output) the per-class table, the
+    With ``output_dir`` it writes (as new tables) the per-class table, the
     classification report, the confusion matrix, the recommendation, the failures list and a
     plain-text view, and fails before writing when no clip has both truth and a score.
     """

@@ -28,8 +28,8 @@ def split_rows(spark: SparkSession, data_dir: str, seed: int = 42, materialise:
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42, output_dir: str | None = None) -> DataFrame:
     """The 70/20/10 split with exact per-(class, fold) quotas.
 
-    With ``output_dir`` the split is written partitioned by ``split`` (replacing earlier
-    output) together with the split shares and the class-by-split table, and the written
+    With ``output_dir`` the split is written partitioned by ``split`` (as a new table)
+    together with the split shares and the class-by-split table, and the written
     table is returned, so later jobs prune to the split they read.
     """
     labelled = split_rows(spark, data_dir, seed)

@@ -1,4 +1,8 @@
-"""Table sinks: whole-table overwrite in Parquet (optionally partitioned), CSV on request."""
+"""Table sinks: whole tables in Parquet (optionally partitioned), CSV on request.
+
+A sink never replaces what is already at its path: writing to an existing table stops the
+job with an error, so earlier output is never deleted.  Give each run its own output folder.
+"""
 
 from __future__ import annotations
 
@@ -17,8 +21,8 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
-    """Write ``df`` to ``path``, replacing earlier output; returns the path."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Write ``df`` as a new table at ``path`` (an error if one exists there); returns the path."""
+    writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
     if partition_by:
@@ -28,6 +32,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def write_text(lines: DataFrame, path: str) -> str:
-    """Write a one-string-column DataFrame as plain text lines, replacing earlier output."""
-    lines.coalesce(1).write.mode("overwrite").text(path)
+    """Write a one-string-column DataFrame as plain text lines to a new folder at ``path``."""
+    lines.coalesce(1).write.mode("errorifexists").text(path)
     return path

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from clipworks.functions import signal as S
 from clipworks.operators import corpus, quality, scoring, split
-from clipworks.plans import splits
+from clipworks.plans import cleaning, splits
 from clipworks.schemas import CLIP_META
+from clipworks.sources.sinks import write_table
 
 META_COLS = [f.name for f in CLIP_META.fields]
 
@@ -206,3 +207,14 @@ def test_split_leakage_matches_the_split(spark, data_dir):
     want = {k: (len(v), len(set(v)), v.count("train"), v.count("validation"), v.count("test")) for k, v in per.items() if len(set(v)) > 1}
     got = {r["fsID"]: tuple(r)[1:] for r in splits.split_leakage(spark, data_dir).collect()}
     assert got == want
+
+
+def test_jobs_write_new_tables_and_never_replace_them(spark, data_dir, out_dir):
+    cleaned = cleaning.clean_clips_job(spark, data_dir, output_dir=out_dir)
+    assert cleaned.count() == cleaning.clean_clips_job(spark, data_dir).count()
+    labelled = splits.stratified_split(spark, data_dir, output_dir=out_dir)
+    assert labelled.count() == splits.split_rows(spark, data_dir).count()
+    assert spark.read.parquet(f"{out_dir}/retention_by_class").count() > 0
+    with pytest.raises(Exception):
+        write_table(cleaned, f"{out_dir}/cleaned_clips")
+    assert spark.read.parquet(f"{out_dir}/cleaned_clips").count() == cleaned.count()

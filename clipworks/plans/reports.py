@@ -25,6 +25,7 @@ from clipworks.plans.features import HANDCRAFTED_NAMES, VECTOR_WIDTH, handcrafte
 from clipworks.plans.splits import split_rows
 from clipworks.plans.tables import Corpus
 from clipworks.session import cut_lineage
+from clipworks.sources.sinks import write_table
 
 SILENT_RMS = 0.005
 SILENT_PEAK = 0.02
@@ -153,3 +154,39 @@ def single_clip_report(
     if models is None:
         models = fit_clip_models(spark, data_dir, vectors if clip_ids is None else None)
     return clip_report(vectors, models)
+
+
+def save_clip_models(models: ClipModels, path: str) -> str:
+    """Store the scaler, both classifiers and the class order below ``path`` (a new folder)."""
+    base = path.rstrip("/")
+    models.scaler.write().save(f"{base}/scaler")
+    models.forest.write().save(f"{base}/forest")
+    models.network.write().save(f"{base}/network")
+    spark = SparkSession.getActiveSession()
+    classes = spark.createDataFrame([(i, c) for i, c in enumerate(models.classes)], "label_index int, class string")
+    write_table(classes.coalesce(1), f"{base}/classes")
+    return base
+
+
+def load_clip_models(path: str) -> ClipModels:
+    """Models stored by :func:`save_clip_models`."""
+    base = path.rstrip("/")
+    spark = SparkSession.getActiveSession()
+    classes = tuple(r["class"] for r in spark.read.parquet(f"{base}/classes").orderBy("label_index").collect())
+    return ClipModels(
+        StandardScalerModel.load(f"{base}/scaler"),
+        RandomForestClassificationModel.load(f"{base}/forest"),
+        MultilayerPerceptronClassificationModel.load(f"{base}/network"),
+        classes,
+    )
+
+
+def load_first(paths: list[str], loader=load_clip_models) -> ClipModels:
+    """The models from the first of ``paths`` that loads: a preferred set, then its fallbacks."""
+    problems = []
+    for p in paths:
+        try:
+            return loader(p)
+        except Exception as e:
+            problems.append(f"{p}: {type(e).__name__}")
+    raise FileNotFoundError("no loadable models: " + "; ".join(problems))

@@ -59,7 +59,7 @@ def test_inference_job_feeds_fixed_clips(spark, data_dir):
         assert np.allclose([frames[i] for i in range(3)], want, atol=1e-6)
 
 
-def test_clip_report_rankings(spark, data_dir):
+def test_clip_report_rankings(spark, data_dir, tmp_path):
     models = reports.fit_clip_models(
         spark, data_dir, forest=ForestSettings(num_trees=20, max_depth=6), network=NetworkSettings(max_rounds=3, patience=2)
     )
@@ -81,3 +81,11 @@ def test_clip_report_rankings(spark, data_dir):
     assert [r["clip_id"] for r in single] == [one]
     assert single[0]["forest_ranking"] == rows[0]["forest_ranking"]
 
+    stored = reports.save_clip_models(models, str(tmp_path / "models"))
+    again = reports.load_first([str(tmp_path / "missing"), stored])
+    assert again.classes == models.classes
+    reloaded = {r["clip_id"]: r for r in reports.single_clip_report(spark, data_dir, models=again).collect()}
+    for r in rows:
+        assert reloaded[r["clip_id"]]["forest_ranking"] == r["forest_ranking"]
+        assert np.allclose([p["prob"] for p in reloaded[r["clip_id"]]["network_ranking"]], [p["prob"] for p in r["network_ranking"]])
+

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clipworks.functions import signal as S
 from clipworks.operators import corpus, quality, scoring, split
-from clipworks.plans import cleaning, splits
+from clipworks.plans import cleaning, models, splits
 from clipworks.schemas import CLIP_META
 from clipworks.sources.sinks import write_table
 
@@ -218,3 +218,13 @@ def test_jobs_write_new_tables_and_never_replace_them(spark, data_dir, out_dir):
     with pytest.raises(Exception):
         write_table(cleaned, f"{out_dir}/cleaned_clips")
     assert spark.read.parquet(f"{out_dir}/cleaned_clips").count() == cleaned.count()
+
+
+def test_saved_forest_scores_like_the_fitted_one(spark, data_dir, out_dir):
+    report = models.train_forest(spark, data_dir, output_dir=out_dir)
+    assert set(report.columns) == {"split", "n", "correct", "accuracy"}
+    loaded = {r["clip_id"]: r for r in models.forest_scores(spark, data_dir, "train", model_dir=out_dir).collect()}
+    fitted = {r["clip_id"]: r for r in models.forest_scores(spark, data_dir, "train").collect()}
+    assert loaded and loaded.keys() == fitted.keys()
+    for k, r in loaded.items():
+        assert r["pred"] == fitted[k]["pred"] and r["probs"] == fitted[k]["probs"]

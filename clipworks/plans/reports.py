@@ -190,3 +190,32 @@ def load_first(paths: list[str], loader=load_clip_models) -> ClipModels:
         except Exception as e:
             problems.append(f"{p}: {type(e).__name__}")
     raise FileNotFoundError("no loadable models: " + "; ".join(problems))
+
+
+def handcrafted_model_accuracy(spark: SparkSession, data_dir: str, models: ClipModels | None = None) -> DataFrame:
+    """Held-out accuracy of the classifiers on hand-made vectors: per split and model, clips, correct, accuracy.
+
+    Without ``models`` they are fitted on the training split first; the validation and test
+    rows are then clips neither classifier saw while fitting.
+    """
+    matrix, _ = _labelled_vectors(spark, data_dir, None)
+    matrix = cut_lineage(matrix)
+    if models is None:
+        models = fit_clip_models(spark, data_dir, matrix.select("clip_id", F.col("vector").alias("features")))
+    report = clip_report(matrix.select("clip_id", F.col("vector").alias("features")), models)
+    truth = matrix.select("clip_id", "split", F.col("class").alias("y_true"))
+    scored = report.join(truth, "clip_id").select(
+        "split",
+        F.explode(
+            F.array(
+                F.struct(F.lit("forest").alias("model"), F.col("forest_class").alias("pred")),
+                F.struct(F.lit("network").alias("model"), F.col("network_class").alias("pred")),
+            )
+        ).alias("m"),
+        "y_true",
+    )
+    return (
+        scored.groupBy("split", F.col("m.model").alias("model"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("m.pred") == F.col("y_true")).alias("correct"))
+        .withColumn("accuracy", F.col("correct") / F.col("n"))
+    )

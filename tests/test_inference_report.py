@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clipworks.operators import inference
 from clipworks.operators.models import ForestSettings, NetworkSettings
 from clipworks.operators.quality import fixed_length_clips, resampled_clips
-from clipworks.plans import embeddings, reports
+from clipworks.plans import embeddings, reports, splits
 from clipworks.plans.tables import Corpus
 
 
@@ -89,3 +89,20 @@ def test_clip_report_rankings(spark, data_dir, tmp_path):
         assert reloaded[r["clip_id"]]["forest_ranking"] == r["forest_ranking"]
         assert np.allclose([p["prob"] for p in reloaded[r["clip_id"]]["network_ranking"]], [p["prob"] for p in r["network_ranking"]])
 
+
+
+def test_handcrafted_accuracy_counts_agree_with_the_report(spark, data_dir):
+    models = reports.fit_clip_models(
+        spark, data_dir, forest=ForestSettings(num_trees=10, max_depth=5), network=NetworkSettings(max_rounds=2, patience=1)
+    )
+    acc = {(r["split"], r["model"]): r for r in reports.handcrafted_model_accuracy(spark, data_dir, models).collect()}
+    rows = {r["clip_id"]: r for r in reports.single_clip_report(spark, data_dir, models=models).collect()}
+    split = splits.split_rows(spark, data_dir).groupBy("slice_file_name").agg(F.min("class").alias("c"), F.min("split").alias("s")).collect()
+    want = {}
+    for r in split:
+        if r["slice_file_name"] in rows:
+            for model in ("forest", "network"):
+                n, k = want.get((r["s"], model), (0, 0))
+                want[(r["s"], model)] = (n + 1, k + int(rows[r["slice_file_name"]][f"{model}_class"] == r["c"]))
+    assert {k: (v["n"], v["correct"]) for k, v in acc.items()} == want
+    assert all(math.isclose(v["accuracy"], v["correct"] / v["n"]) for v in acc.values())

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipworks.functions import signal as S
 from clipworks.operators import scoring
 from clipworks.session import work_dir
 
@@ -66,9 +67,25 @@ def _predict(model, rows: DataFrame, labels: DataFrame, prefix: str) -> DataFram
     return out.join(F.broadcast(named), f"{prefix}_idx", "left").drop(f"{prefix}_idx")
 
 
-def detect(windows: DataFrame, embed: EmbedFn, dim: int, forest, network, labels: DataFrame, alerts: DataFrame, gate: float = 0.6) -> DataFrame:
-    """Detections of a (streaming or batch) window DataFrame: one row per window that passes the gate."""
+def detect(
+    windows: DataFrame,
+    embed: EmbedFn,
+    dim: int,
+    forest,
+    network,
+    labels: DataFrame,
+    alerts: DataFrame,
+    gate: float = 0.6,
+    min_energy: float | None = None,
+) -> DataFrame:
+    """Detections of a (streaming or batch) window DataFrame: one row per window that passes the gate.
+
+    With ``min_energy`` windows whose RMS is below it are skipped before they reach the
+    network (the live settings' minimum audio energy, 0.005); by default every window is scored.
+    """
     emb = embedding_udf(embed)
+    if min_energy is not None:
+        windows = windows.where(S.rms("samples") >= min_energy)
     vec = windows.select("device_id", "window_no", "window_start", "window_end", emb("samples").alias("_frames"))
     vec = vec.where(F.col("_frames").isNotNull() & F.forall("_frames", lambda f: F.size(f) == dim))
     vec = vec.select("device_id", "window_no", "window_start", "window_end", array_to_vector(pooled("_frames", dim)).alias("features"))
@@ -107,6 +124,7 @@ def run_live_detection(
     labels: DataFrame,
     alerts: DataFrame,
     output_dir: str | None = None,
+    min_energy: float | None = None,
 ) -> str:
     """Run the detector over a window stream until it is exhausted; returns the output folder.
 
@@ -115,7 +133,7 @@ def run_live_detection(
     replayed.
     """
     base = (output_dir or work_dir(spark, "live-detection")).rstrip("/")
-    dets = detect(windows_stream, embed, dim, forest, network, labels, alerts)
+    dets = detect(windows_stream, embed, dim, forest, network, labels, alerts, min_energy=min_energy)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

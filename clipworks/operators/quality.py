@@ -39,6 +39,30 @@ def wave_status(waves: DataFrame) -> DataFrame:
     )
 
 
+def wave_facts(waves: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """Scalars only, one row per waveform row: decode status and, for clips with samples,
+    duration, RMS, peak and silent share.
+
+    Everything the cleaning checks take from the samples, computed in one pass over the
+    waveform scan.  The decode check, the quality table and the fold health all read this
+    table, so a job that materialises it once reads the (wide) sample arrays once.
+    """
+    has = F.col("samples").isNotNull() & (F.size("samples") > 0)
+    base = waves.select("clip_id", "sample_rate", "samples", "error", F.when(has, S.peak("samples")).alias("peak"))
+    return base.select(
+        "clip_id",
+        "sample_rate",
+        (F.col("error").isNotNull() | F.col("samples").isNull()).alias("_decode_error"),
+        (F.size("samples") == 0).alias("_empty"),
+        F.col("error").alias("_error"),
+        has.alias("_has_samples"),
+        F.when(has, F.try_divide(F.size("samples").cast("double"), F.col("sample_rate").cast("double"))).alias("duration"),
+        F.when(has, S.rms("samples")).alias("rms_energy"),
+        "peak",
+        F.when(has, S.silence_ratio("samples", F.col("peak"), limits.silence_share_of_peak)).alias("silence_ratio"),
+    )
+
+
 def names_with_file(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Per distinct clip name of ``rows``: whether any of its rows has a file at its expected path."""
     keys = rows.select("slice_file_name", "fold").distinct().withColumn("_path", expected_path())
@@ -50,13 +74,14 @@ def names_with_file(rows: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def decode_validation(rows: DataFrame, files: DataFrame, waves: DataFrame) -> DataFrame:
+def decode_validation(rows: DataFrame, files: DataFrame, facts: DataFrame) -> DataFrame:
     """Outcome of every decoded clip of ``rows``: valid, or Missing / Error / Corrupted with detail.
 
-    Missing: no row of the name has a file at its expected path.  Error: the decoder reported
-    an error or gave no samples.  Corrupted: decoded to zero samples.
+    ``facts`` is the :func:`wave_facts` table of the waveforms.  Missing: no row of the name
+    has a file at its expected path.  Error: the decoder reported an error or gave no
+    samples.  Corrupted: decoded to zero samples.
     """
-    status = wave_status(waves)
+    status = facts.select("clip_id", "_decode_error", "_empty", "_error")
     checked = names_with_file(rows, files).join(
         status, F.col("slice_file_name") == F.col("clip_id"), "inner"
     )
@@ -90,25 +115,24 @@ def invalid_reason_counts(validation: DataFrame) -> DataFrame:
 
 def signal_levels(waves: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Duration, RMS, peak and silent share of every non-empty waveform, computed on the scan."""
-    base = waves.where(F.size("samples") > 0).select(
-        "clip_id", "sample_rate", "samples", S.peak("samples").alias("peak")
-    )
-    return base.select(
-        "clip_id",
-        F.try_divide(F.size("samples").cast("double"), F.col("sample_rate").cast("double")).alias("duration"),
-        S.rms("samples").alias("rms_energy"),
-        "peak",
-        S.silence_ratio("samples", F.col("peak"), limits.silence_share_of_peak).alias("silence_ratio"),
-    )
+    return levels_of(wave_facts(waves, limits))
+
+
+def levels_of(facts: DataFrame) -> DataFrame:
+    """The loudness columns of the clips of a :func:`wave_facts` table that have samples."""
+    return facts.where("_has_samples").select("clip_id", "duration", "rms_energy", "peak", "silence_ratio")
 
 
 def clip_quality(
-    rows: DataFrame, validation: DataFrame, waves: DataFrame, limits: QualityLimits = QualityLimits()
+    rows: DataFrame, validation: DataFrame, facts: DataFrame, limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
-    """Quality metrics and pass flags of every valid clip, with its (smallest) target class."""
+    """Quality metrics and pass flags of every valid clip, with its (smallest) target class.
+
+    ``facts`` is the :func:`wave_facts` table, computed with the same ``limits``.
+    """
     classes = rows.groupBy("slice_file_name").agg(F.min("class").alias("class"))
     valid = validation.where("valid").select("clip_id")
-    levels = signal_levels(waves, limits).join(valid, "clip_id", "left_semi")
+    levels = levels_of(facts).join(valid, "clip_id", "left_semi")
     q = levels.join(classes, F.col("clip_id") == F.col("slice_file_name"), "inner")
     duration_ok = F.col("duration").between(limits.min_duration, limits.max_duration)
     energy_ok = F.col("rms_energy") >= limits.min_rms
@@ -165,14 +189,14 @@ def retention_by_class(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def fold_health(rows: DataFrame, files: DataFrame, waves: DataFrame, quality: DataFrame) -> DataFrame:
-    """Per fold: distinct clips, clips with a file, decoded, failed decodes and quality passes."""
+def fold_health(rows: DataFrame, files: DataFrame, facts: DataFrame, quality: DataFrame) -> DataFrame:
+    """Per fold: distinct clips, clips with a file, decoded, failed decodes and quality passes (``facts``: :func:`wave_facts`)."""
     keys = rows.where(F.col("fold").isNotNull()).select("slice_file_name", "fold").distinct()
     listing = files.select(F.col("path").alias("_path")).withColumn("_hit", F.lit(True))
-    status = waves.select(
+    status = facts.select(
         F.col("clip_id").alias("slice_file_name"),
-        ((F.size("samples") > 0) & F.col("samples").isNotNull()).alias("_decoded"),
-        (F.col("error").isNotNull() | F.col("samples").isNull() | (F.size("samples") == 0)).alias("_failed"),
+        F.col("_has_samples").alias("_decoded"),
+        (F.col("_decode_error") | F.col("_empty")).alias("_failed"),
     )
     passed = quality.where("quality_ok").select(F.col("clip_id").alias("slice_file_name"), F.lit(True).alias("_pass"))
     j = (

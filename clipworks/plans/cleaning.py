@@ -6,6 +6,8 @@ that one scan.  ``*_SQL`` constants state the results in plain SQL for the DuckD
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clipworks.operators import corpus as corpus_ops
@@ -13,6 +15,7 @@ from clipworks.operators import quality as ops
 from clipworks.operators.quality import QualityLimits
 from clipworks.plans.corpus import _EXPECTED, _TARGET_ROWS
 from clipworks.plans.tables import Corpus
+from clipworks.session import cut_lineage
 from clipworks.sources.sinks import require_rows, write_table
 
 
@@ -25,12 +28,16 @@ class CleaningInputs:
         self.limits = limits
         self.rows = corpus_ops.target_rows(c.clip_meta, c.target_classes)
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """Per-clip decode status and loudness from one waveform scan, materialised once for all checks."""
+        return cut_lineage(ops.wave_facts(self.corpus.clip_waves, self.limits))
+
     def validation(self) -> DataFrame:
-        c = self.corpus
-        return ops.decode_validation(self.rows, c.clip_files, c.clip_waves)
+        return ops.decode_validation(self.rows, self.corpus.clip_files, self.facts)
 
     def quality(self) -> DataFrame:
-        return ops.clip_quality(self.rows, self.validation(), self.corpus.clip_waves, self.limits)
+        return ops.clip_quality(self.rows, self.validation(), self.facts, self.limits)
 
     def cleaned(self) -> DataFrame:
         return ops.cleaned_rows(self.rows, self.quality())
@@ -163,7 +170,7 @@ def fold_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold of the target corpus: clips, files found, decoded, failed and passed."""
     inputs = CleaningInputs(spark, data_dir)
     c = inputs.corpus
-    return ops.fold_health(inputs.rows, c.clip_files, c.clip_waves, inputs.quality())
+    return ops.fold_health(inputs.rows, c.clip_files, inputs.facts, inputs.quality())
 
 
 FOLD_HEALTH_SQL = f"""{_QUALITY},

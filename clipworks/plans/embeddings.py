@@ -12,6 +12,7 @@ from clipworks.operators import embeddings as ops
 from clipworks.operators import inference, quality
 from clipworks.plans.splits import split_rows
 from clipworks.plans.tables import Corpus
+from clipworks.session import cut_lineage
 from clipworks.sources.sinks import write_table
 
 
@@ -53,8 +54,12 @@ WHERE len(widths) = 0 OR len(widths) > 1 OR p.is_zero
 
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled vectors standardised per position (zero mean, unit sample deviation)."""
-    return ops.standardise(mean_pooled_embeddings(spark, data_dir))
+    """Pooled vectors standardised per position (zero mean, unit sample deviation).
+
+    The pooled vectors are materialised once: the scaling reads them for the modal width,
+    the statistics and the scaled rows, and each read would otherwise pool the frames again.
+    """
+    return ops.standardise(cut_lineage(mean_pooled_embeddings(spark, data_dir)))
 
 
 FEATURE_SCALING_SQL = f"""{_POOLED},

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clipworks.operators import corpus as corpus_ops
 from clipworks.operators import embeddings as ops
-from clipworks.operators import inference, quality
+from clipworks.operators import inference
 from clipworks.plans.splits import split_rows
 from clipworks.plans.tables import Corpus
 from clipworks.session import cut_lineage
@@ -115,5 +115,4 @@ def frame_embedding_inference(
     The result has the layout of the ``frame_embeddings`` table.
     """
     waves = Corpus(spark, data_dir).clip_waves.where(F.size("samples") > 0)
-    clips = quality.fixed_length_clips(quality.resampled_clips(waves, rate, seconds), seconds)
-    return inference.frame_embeddings(clips, load_network)
+    return inference.clip_frame_embeddings(waves, load_network, rate, seconds)

@@ -12,7 +12,7 @@ from clipworks.operators import embeddings as ops
 from clipworks.operators import inference
 from clipworks.plans.splits import split_rows
 from clipworks.plans.tables import Corpus
-from clipworks.session import cut_lineage
+from clipworks.session import cut_lineage, spread
 from clipworks.sources.sinks import write_table
 
 
@@ -114,5 +114,5 @@ def frame_embedding_inference(
     network, built by ``load_network`` once per task, turns each into frame vectors.
     The result has the layout of the ``frame_embeddings`` table.
     """
-    waves = Corpus(spark, data_dir).clip_waves.where(F.size("samples") > 0)
+    waves = spread(Corpus(spark, data_dir).clip_waves.where(F.size("samples") > 0))
     return inference.clip_frame_embeddings(waves, load_network, rate, seconds)

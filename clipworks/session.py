@@ -72,3 +72,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (in the shared checkpoint folder) so lost executors do not recompute its whole plan."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many tasks as the cluster has cores, ahead of heavy per-row work
+    (Python over sample arrays, or long array expressions).
+
+    A table of real size already scans into more partitions than that and is returned as it
+    is (no exchange); only a small table stored in few row groups is redistributed, so its
+    clips are processed by all cores instead of one.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

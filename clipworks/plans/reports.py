@@ -25,6 +25,7 @@ from clipworks.plans.features import HANDCRAFTED_NAMES, VECTOR_WIDTH, handcrafte
 from clipworks.plans.splits import split_rows
 from clipworks.plans.tables import Corpus
 from clipworks.session import cut_lineage, spread
+from clipworks.sources.audio import decode_clips
 from clipworks.sources.sinks import write_table
 
 SILENT_RMS = 0.005
@@ -219,3 +220,13 @@ def handcrafted_model_accuracy(spark: SparkSession, data_dir: str, models: ClipM
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("m.pred") == F.col("y_true")).alias("correct"))
         .withColumn("accuracy", F.col("correct") / F.col("n"))
     )
+
+
+def file_report(spark: SparkSession, path: str, models: ClipModels, glob: str = "*.wav") -> DataFrame:
+    """Report of WAV files on disk (one file, or every match of ``glob`` below a folder), like that of corpus clips.
+
+    Files that cannot be decoded, or decode to no samples, give no row; the decode table of
+    :func:`clipworks.sources.audio.decode_clips` says why.
+    """
+    waves = decode_clips(spark, path, glob).where(F.size("samples") > 0)
+    return clip_report(handcrafted_features(spread(waves)), models)

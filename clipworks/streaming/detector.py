@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from clipworks.functions import signal as S
 from clipworks.operators import scoring
 from clipworks.session import work_dir
+from clipworks.streaming.windows import AVAILABLE_NOW
 
 EmbedFn = Callable[[np.ndarray], np.ndarray]
 
@@ -125,6 +126,7 @@ def run_live_detection(
     alerts: DataFrame,
     output_dir: str | None = None,
     min_energy: float | None = None,
+    trigger: dict | None = None,
 ) -> str:
     """Run the detector over a window stream until it is exhausted; returns the output folder.
 
@@ -144,7 +146,7 @@ def run_live_detection(
     query = (
         dets.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{base}/_checkpoints/detections")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     query.awaitTermination()

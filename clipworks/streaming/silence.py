@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from clipworks.functions import signal as S
 from clipworks.operators.packets import WindowGeometry
 from clipworks.session import work_dir
-from clipworks.streaming.windows import run_packet_windows
+from clipworks.streaming.windows import AVAILABLE_NOW, run_packet_windows
 
 WINDOWS = T.StructType(
     [
@@ -97,7 +97,14 @@ def silence_notices(windows: DataFrame, silent_below: float = 0.01, every: int =
     )
 
 
-def run_silence_monitor(spark: SparkSession, windows_path: str, output_dir: str, silent_below: float = 0.01, every: int = 10) -> str:
+def run_silence_monitor(
+    spark: SparkSession,
+    windows_path: str,
+    output_dir: str,
+    silent_below: float = 0.01,
+    every: int = 10,
+    trigger: dict | None = None,
+) -> str:
     """Run the monitor over every window written so far to ``windows_path``; returns the notice table's path."""
     base = output_dir.rstrip("/")
     windows = spark.readStream.schema(WINDOWS).parquet(windows_path)
@@ -106,7 +113,7 @@ def run_silence_monitor(spark: SparkSession, windows_path: str, output_dir: str,
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", f"{base}/_checkpoints/silence")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start(f"{base}/silence_notices")
     )
     query.awaitTermination()

@@ -19,6 +19,12 @@ from clipworks.schemas import AUDIO_PACKETS
 from clipworks.session import work_dir
 
 
+# Default trigger: process everything available, then stop.  A live deployment passes a
+# processing-time trigger instead, e.g. {"processingTime": "2 seconds"} (the live settings'
+# processing interval); the query then runs until it is stopped.
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def read_packet_stream(spark: SparkSession, data_dir: str, table: str = "audio_packets", files_per_trigger: int = 1) -> DataFrame:
     """The packet table of ``data_dir`` (or a landing folder of packet files) as a stream."""
     return (
@@ -71,7 +77,9 @@ def payload_issues(packets: DataFrame, packet_len: int = 1024) -> DataFrame:
     return packets.select("device_id", "seq", issue.alias("issue"), size.alias("n_samples")).where(F.col("issue").isNotNull())
 
 
-def run_packet_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str = "10 minutes") -> str:
+def run_packet_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str = "10 minutes", trigger: dict | None = None
+) -> str:
     """Run the windowing stream over everything available, appending closed windows to ``output_dir``.
 
     Progress and window state are kept in ``output_dir/_checkpoints``; running again resumes
@@ -84,7 +92,7 @@ def run_packet_windows(spark: SparkSession, data_dir: str, output_dir: str | Non
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", f"{base}/_checkpoints/windows")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start(f"{base}/windows")
     )
     quarantine = (
@@ -92,7 +100,7 @@ def run_packet_windows(spark: SparkSession, data_dir: str, output_dir: str | Non
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", f"{base}/_checkpoints/quarantine")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start(f"{base}/quarantine")
     )
     windows.awaitTermination()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import wave
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from clipworks.operators import inference
 from clipworks.operators.models import ForestSettings, NetworkSettings
 from clipworks.operators.quality import fixed_length_clips, resampled_clips
 from clipworks.plans import embeddings, reports, splits
+from clipworks.plans.features import handcrafted_features
 from clipworks.plans.tables import Corpus
 
 
@@ -81,6 +83,21 @@ def test_clip_report_rankings(spark, data_dir, tmp_path):
     assert [r["clip_id"] for r in single] == [one]
     assert single[0]["forest_ranking"] == rows[0]["forest_ranking"]
 
+    folder = tmp_path / "wavs"
+    folder.mkdir()
+    tone = (0.3 * np.sin(2 * math.pi * 440 * np.arange(8000) / 4000) * 32767).astype("<i2")
+    with wave.open(str(folder / "tone.wav"), "wb") as w:  # a made-up test tone
+        w.setnchannels(1)
+        w.setsampwidth(2)
+        w.setframerate(4000)
+        w.writeframes(tone.tobytes())
+    (folder / "broken.wav").write_bytes(b"made-up bytes, not audio")
+    on_disk = reports.file_report(spark, str(folder), models).collect()
+    assert [r["clip_id"] for r in on_disk] == ["tone.wav"]
+    same = spark.createDataFrame([("tone.wav", 4000, (tone / 32768.0).astype(np.float32).tolist(), None)], "clip_id string, sample_rate int, samples array<float>, error string")
+    direct = reports.clip_report(handcrafted_features(same), models).first()
+    assert on_disk[0]["features"] == direct["features"] and on_disk[0]["forest_ranking"] == direct["forest_ranking"]
+
     stored = reports.save_clip_models(models, str(tmp_path / "models"))
     again = reports.load_first([str(tmp_path / "missing"), stored])
     assert again.classes == models.classes

@@ -13,7 +13,6 @@ import pytest
 from clipworks.operators import packets as packet_ops
 from clipworks.operators.runs import run_starts
 from clipworks.plans import packets
-from clipworks.plans.tables import Corpus
 from clipworks.streaming import silence
 from conftest import assert_same_rows
 
@@ -115,18 +114,22 @@ def test_streaming_monitor_resumes_without_repeats(spark, packets_dir, tmp_path)
     assert first == again > 0
 
 
-def test_windows_from_stored_packets_match_the_two_step_form(spark, packets_dir, odd_dir):
+def test_windows_take_first_arrivals_with_complete_payloads(spark, packets_dir):
     t0 = dt.datetime(2026, 5, 4, 8, 0, 0)
-    # Made-up packets: seq 3 arrives first without payload and again complete; seq 30 arrives twice, complete.
+    # Made-up packets: seq 3 arrives first without payload and again complete; seq 30 arrives
+    # three times (the second copy first), seq 60 arrives complete and later short.
     rows = []
     for seq in range(80):
         ts = t0 + dt.timedelta(milliseconds=64 * seq)
-        rows.append(("mic", seq, ts, ts, [seq % 7] * 1024 if seq != 3 else None))
+        rows.append(("mic", seq, ts, ts + dt.timedelta(seconds=1), [seq % 7] * 1024 if seq != 3 else None))
     rows.append(("mic", 3, t0, t0 + dt.timedelta(seconds=9), [1] * 1024))
-    rows.append(("mic", 30, t0, t0 + dt.timedelta(seconds=9), [2] * 1024))
+    rows[30] = ("mic", 30, rows[30][2], t0 + dt.timedelta(seconds=8), [5] * 1024)
+    rows.append(("mic", 30, rows[30][2], t0 + dt.timedelta(seconds=2), [2] * 1024))
+    rows.append(("mic", 30, rows[30][2], t0 + dt.timedelta(seconds=7), [6] * 1024))
+    rows.append(("mic", 60, rows[60][2], t0 + dt.timedelta(seconds=9), [1] * 10))
     built = spark.createDataFrame(rows, "device_id string, seq bigint, ts timestamp, received_at timestamp, pcm array<smallint>")
-    for packets in (built, Corpus(spark, packets_dir).audio_packets, Corpus(spark, odd_dir).audio_packets):
-        one = sorted(tuple(r) for r in packet_ops.windows_of_stored_packets(packets).collect())
-        two = sorted(tuple(r) for r in packet_ops.packet_windows(packet_ops.valid_packets(packets)).collect())
-        assert one == two
-    assert [r["window_no"] for r in packet_ops.windows_of_stored_packets(built).collect()] == [1]
+    valid = {r["seq"]: r["pcm"] for r in packet_ops.valid_packets(built).collect()}
+    assert 3 not in valid and valid[30] == [2] * 1024 and valid[60] == [60 % 7] * 1024 and len(valid) == 79
+    windows = packet_ops.packet_windows(packet_ops.valid_packets(built)).collect()
+    assert [r["window_no"] for r in windows] == [1]
+    assert windows[0]["samples"][(30 - 24) * 1024 - 128] == 2 / 32768.0

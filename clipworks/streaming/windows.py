@@ -4,7 +4,9 @@ Packets are read as a stream in arrival order.  Each packet is copied to the one
 count-based windows it belongs to; the window's event time is its start (derived from the
 packet's capture time), which carries the watermark.  A window's state holds its packets
 until the watermark passes its start, then the window is emitted once (append mode) if all
-47 first-arrival packets are present and complete.  Progress and state live under the
+47 first-arrival packets are present and complete.  Copies of a packet with exactly the
+same arrival time are told apart by capture time and payload here, by stored position in the
+batch form.  Progress and state live under the
 checkpoint folder, so a stopped query resumes without duplicates or loss.
 """
 

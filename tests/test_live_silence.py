@@ -14,6 +14,7 @@ from clipworks.operators import packets as packet_ops
 from clipworks.operators.runs import run_starts
 from clipworks.plans import packets
 from clipworks.streaming import silence
+from clipworks.streaming import windows as stream_windows
 from conftest import assert_same_rows
 
 
@@ -51,16 +52,16 @@ def packets_dir(tmp_path_factory):
     start = dt.datetime(2026, 5, 4, 8, 0, 0)
     rows = []
 
-    def add(device, seq, level, pcm=None):
+    def add(device, seq, level, pcm=None, delay_ms=100):
         ts = start + dt.timedelta(milliseconds=64 * seq)
-        rows.append((device, seq, ts, ts + dt.timedelta(milliseconds=100), pcm if pcm is not None else _pcm(level, rng)))
+        rows.append((device, seq, ts, ts + dt.timedelta(milliseconds=delay_ms), pcm if pcm is not None else _pcm(level, rng)))
 
     for seq in range(24 * 40):
         loud = 24 * 14 <= seq < 24 * 16
         if seq == 24 * 30 + 5:
             continue
         add("mic-a", seq, 3000 if loud else 40)
-    add("mic-a", 10, 40)
+    add("mic-a", 10, 40, delay_ms=2000)
     for seq in range(24 * 13 + 23):
         add("mic-b", seq, 40)
     for seq in range(24 * 12 + 23):
@@ -133,3 +134,16 @@ def test_windows_take_first_arrivals_with_complete_payloads(spark, packets_dir):
     windows = packet_ops.packet_windows(packet_ops.valid_packets(built)).collect()
     assert [r["window_no"] for r in windows] == [1]
     assert windows[0]["samples"][(30 - 24) * 1024 - 128] == 2 / 32768.0
+
+
+def test_streaming_windows_equal_the_batch_windows(spark, packets_dir, tmp_path):
+    batch = {(r["device_id"], r["window_no"]): r for r in packets.packet_windows(spark, packets_dir).collect()}
+    path = stream_windows.run_packet_windows(spark, packets_dir, str(tmp_path / "stream"), lateness="1 second")
+    stream = {(r["device_id"], r["window_no"]): r for r in spark.read.parquet(path).collect()}
+    assert stream and set(stream) <= set(batch)
+    newest = max(r["window_start"] for r in batch.values())
+    closed = {k for k, r in batch.items() if (newest - r["window_start"]).total_seconds() > 1.6}
+    assert closed <= set(stream)
+    for k, r in stream.items():
+        assert (r["window_start"], r["window_end"]) == (batch[k]["window_start"], batch[k]["window_end"])
+        assert r["samples"] == batch[k]["samples"]

@@ -6,20 +6,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def smoothed(detections: DataFrame, last: int = 5) -> DataFrame:
+BLOCK = 4096
+
+
+def _last(values, n: int):
+    """The last ``n`` elements of an array (all of it when shorter)."""
+    return F.slice(values, F.greatest(F.size(values) - n + 1, F.lit(1)), n)
+
+
+def smoothed(detections: DataFrame, last: int = 5, block: int = BLOCK) -> DataFrame:
     """Per device, over each detection and up to ``last - 1`` earlier ones (by window start):
     majority class (ties to the class of the latest tied row), mean confidence, frame size.
 
-    The window frame is bounded, so each row sees at most ``last`` rows; the per-device sort
-    is the only per-device state.
+    No window spans a whole device.  Detections are cut into blocks of ``block`` window
+    numbers; inside a block a bounded window gives each row its own block's part of the
+    frame, and the earlier part comes from the last ``last - 1`` detections of the preceding
+    blocks: a per-block tail table (at most ``last - 1`` entries per block) over which the
+    device-wide window runs, ``block`` times smaller than the detections.
     """
-    w = Window.partitionBy("device_id").orderBy("window_start", "window_no").rowsBetween(-(last - 1), 0)
-    framed = detections.select(
-        "device_id",
-        "window_no",
-        F.collect_list(F.struct("window_start", "window_no", "sound_class")).over(w).alias("_f"),
-        F.avg("confidence").over(w).alias("smoothed_confidence"),
-        F.count(F.lit(1)).over(w).cast("int").alias("frame_size"),
+    entry = F.struct("window_start", "window_no", "sound_class", "confidence")
+    base = detections.select("device_id", "window_no", entry.alias("_e"), F.floor(F.col("window_no") / block).alias("_b"))
+    in_block = Window.partitionBy("device_id", "_b").orderBy("_e").rowsBetween(-(last - 1), 0)
+    own = base.withColumn("_own", F.collect_list("_e").over(in_block))
+    tails = base.groupBy("device_id", "_b").agg(_last(F.array_sort(F.collect_list("_e")), last - 1).alias("_tail"))
+    earlier = Window.partitionBy("device_id").orderBy("_b").rowsBetween(-(last - 1), -1)
+    halos = tails.select("device_id", "_b", _last(F.flatten(F.collect_list("_tail").over(earlier)), last - 1).alias("_halo"))
+    framed = own.join(halos, ["device_id", "_b"], "left").select(
+        "device_id", "window_no", _last(F.concat(F.coalesce("_halo", F.array().cast(own.schema["_own"].dataType)), "_own"), last).alias("_f")
     )
     votes = F.transform(
         "_f",
@@ -30,8 +43,14 @@ def smoothed(detections: DataFrame, last: int = 5) -> DataFrame:
             x["sound_class"].alias("c"),
         ),
     )
-    best = F.array_max(votes)["c"]
-    return framed.select("device_id", "window_no", best.alias("smoothed_class"), "smoothed_confidence", "frame_size")
+    total = F.aggregate("_f", F.lit(0.0).cast("double"), lambda a, x: a + x["confidence"].cast("double"))
+    return framed.select(
+        "device_id",
+        "window_no",
+        F.array_max(votes)["c"].alias("smoothed_class"),
+        (total / F.size("_f")).alias("smoothed_confidence"),
+        F.size("_f").cast("int").alias("frame_size"),
+    )
 
 
 def latest(detections: DataFrame, k: int = 10) -> DataFrame:

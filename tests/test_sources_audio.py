@@ -29,12 +29,14 @@ def wav_dir(tmp_path_factory):
     stereo = rng.integers(-32768, 32767, (2000, 2), dtype=np.int16)
     bytes8 = rng.integers(0, 255, 1500, dtype=np.uint8)
     s24 = rng.integers(-(1 << 23), (1 << 23) - 1, 1200)
+    s32 = rng.integers(-(1 << 31), (1 << 31) - 1, 900, dtype=np.int64)
     (folder / "fold1").mkdir()
     _write(folder / "fold1" / "mono.wav", mono.astype("<i2"), 2, 4000)
     _write(folder / "stereo.wav", stereo.astype("<i2"), 2, 2000, channels=2)
     _write(folder / "u8.wav", bytes8, 1, 8000)
     packed = np.stack([(s24 & 0xFF), (s24 >> 8) & 0xFF, (s24 >> 16) & 0xFF], axis=1).astype(np.uint8)
     _write(folder / "s24.wav", packed, 3, 16000)
+    _write(folder / "s32.wav", s32.astype("<i4"), 4, 8000)
     _write(folder / "empty.wav", np.zeros(0, dtype="<i2"), 2, 4000)
     (folder / "broken.wav").write_bytes(b"RIFF\x00\x00made-up bytes, not audio")
     (folder / "notes.txt").write_text("made-up stray file")
@@ -43,6 +45,7 @@ def wav_dir(tmp_path_factory):
         "stereo.wav": (2000, (stereo[:, 0] / 32768.0 + stereo[:, 1] / 32768.0) / 2),
         "u8.wav": (8000, (bytes8.astype(float) - 128) / 128.0),
         "s24.wav": (16000, s24 / float(1 << 23)),
+        "s32.wav": (8000, s32 / float(1 << 31)),
         "empty.wav": (4000, np.zeros(0)),
     }
     return str(folder), want

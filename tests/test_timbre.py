@@ -280,3 +280,15 @@ def test_handcrafted_vector_layout(spark, waves_dir):
         assert np.allclose(v[at : at + 48], np.asarray([s for row in chroma for s in _stats(row)], dtype=np.float32), atol=1e-6)
     assert rows["tone.wav"]["features"][names.index("peak_hz")] == pytest.approx(500.0, abs=22050 / 66150)
     assert rows["long.wav"]["n_samples"] == 66150
+
+
+def test_feature_jobs_on_the_odd_tables(spark, odd_dir):
+    waves = spark.read.parquet(os.path.join(odd_dir, "clip_waves.parquet"))
+    nonempty = {r["clip_id"] for r in waves.where("size(samples) > 0").select("clip_id").collect()}
+    assert {r["clip_id"] for r in features.handcrafted_feature_vectors(spark, odd_dir).collect()} == nonempty
+    per_clip = features.mfcc_stats(spark, odd_dir).groupBy("clip_id").count().collect()
+    assert {r["clip_id"] for r in per_clip} == nonempty and {r["count"] for r in per_clip} == {13}
+    bands = features.spectral_contrast_stats(spark, odd_dir).groupBy("clip_id").count().collect()
+    assert {r["clip_id"] for r in bands} == nonempty and {r["count"] for r in bands} == {7}
+    resampled = cleaning.resample_clips(spark, odd_dir).collect()
+    assert {r["clip_id"] for r in resampled if r["n_samples"] > 0} == nonempty

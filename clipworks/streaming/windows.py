@@ -2,10 +2,12 @@
 
 Packets are read as a stream in arrival order.  Each packet is copied to the one or two
 count-based windows it belongs to; the window's event time is its start (derived from the
-packet's capture time), which carries the watermark.  A window's state holds its packets
-until the watermark passes its start, then the window is emitted once (append mode) if all
-47 first-arrival packets are present and complete.  Copies of a packet with exactly the
-same arrival time are told apart by capture time and payload here, by stored position in the
+packet's capture time), which carries the watermark.  A first streaming aggregate keeps,
+per window and sequence number, only the first arrival (earliest ``received_at``), so the
+state holds one entry per packet however often it is delivered; a second one assembles each
+window from those entries.  Once the watermark passes a window's start it is emitted once
+(append mode) if all 47 packets are present and complete.  Copies with exactly the same
+arrival time are told apart by capture time and payload here, by stored position in the
 batch form.  Progress and state live under the
 checkpoint folder, so a stopped query resumes without duplicates or loss.
 """
@@ -47,14 +49,11 @@ def window_stream(packets: DataFrame, g: WindowGeometry = WindowGeometry(), late
     )
     offset_us = (seq - F.col("window_no") * g.hop_packets) * (packet_ms * 1000)
     members = members.withColumn("wstart", F.timestamp_micros(F.unix_micros("ts") - offset_us))
-    grouped = members.withWatermark("wstart", lateness).groupBy("device_id", "window_no", "wstart").agg(
-        F.collect_list(F.struct("seq", "received_at", "ts", "pcm")).alias("_parts")
+    first = members.withWatermark("wstart", lateness).groupBy("device_id", "window_no", "wstart", "seq").agg(
+        F.min_by(F.struct("ts", "pcm"), F.struct("received_at", "ts", "pcm")).alias("_f")
     )
-    ordered = grouped.select("device_id", "window_no", F.array_sort("_parts").alias("_sorted"))
-    firsts = ordered.select(
-        "device_id",
-        "window_no",
-        F.filter("_sorted", lambda x, i: (i == 0) | (F.col("_sorted")[i - 1]["seq"] != x["seq"])).alias("_first"),
+    grouped = first.groupBy("device_id", "window_no", "wstart").agg(
+        F.array_sort(F.collect_list(F.struct("seq", F.col("_f.ts").alias("ts"), F.col("_f.pcm").alias("pcm")))).alias("_first")
     )
     complete = (
         (F.size("_first") == g.window_packets)
@@ -63,7 +62,7 @@ def window_stream(packets: DataFrame, g: WindowGeometry = WindowGeometry(), late
     )
     start = F.col("_first")[0]["ts"] + F.expr(f"INTERVAL {g.head_ms} MILLISECONDS")
     samples = F.slice(S.pcm_to_float(F.flatten(F.col("_first.pcm"))), g.drop_head + 1, g.window_len)
-    return firsts.where(complete).select(
+    return grouped.where(complete).select(
         "device_id",
         "window_no",
         start.alias("window_start"),

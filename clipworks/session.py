@@ -80,9 +80,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table of real size already scans into more partitions than that and is returned as it
     is (no exchange); only a small table stored in few row groups is redistributed, so its
-    clips are processed by all cores instead of one.
+    clips are processed by all cores instead of one.  Where the partition count cannot be read
+    (a Spark Connect session has no RDD view) the DataFrame is returned as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)

@@ -193,7 +193,7 @@ def _matrix_udf(compute):
 
     def make(new_rate: float | None = None):
         def one(x, rate):
-            if x is None or len(x) == 0 or rate is None:
+            if x is None or len(x) == 0 or rate is None or rate <= 0:
                 return None
             y, r = np.asarray(x, dtype=np.float64), float(rate)
             if new_rate is not None:
@@ -219,7 +219,7 @@ def resampled(samples: pd.Series, rate: pd.Series, new_rate: pd.Series) -> pd.Se
     """Each clip converted to ``new_rate`` (float32 samples); null stays null."""
     out = []
     for x, r, n in zip(samples, rate, new_rate):
-        if x is None or r is None:
+        if x is None or r is None or r <= 0:
             out.append(None)
         else:
             out.append(resample(np.asarray(x, dtype=np.float64), float(r), float(n)).astype(np.float32))
@@ -249,7 +249,7 @@ def describe(x, rate, new_rate: float, seconds: float) -> dict:
     ``samples`` carries the clip's mean, population std, max, min and median (five values);
     ``peak_hz`` is the strongest frequency of the unwindowed spectrum's lower half.
     """
-    if x is None or len(x) == 0 or rate is None:
+    if x is None or len(x) == 0 or rate is None or rate <= 0:
         return {k: None for k in DESCRIPTORS.names}
     x = np.asarray(x, dtype=np.float64)[: int(np.floor(seconds * rate))]
     y = resample(x, float(rate), new_rate).astype(np.float32).astype(np.float64)

@@ -64,7 +64,7 @@ def fixed_clip(x, rate, new_rate: float, seconds: float, normalise_above: float
     """One decoded clip as the network's input: its first ``seconds`` at its own rate, converted
     to ``new_rate``, divided by its peak when louder than ``normalise_above``, zero padded or cut
     to exactly ``floor(seconds * new_rate)`` float32 samples."""
-    if x is None or rate is None or len(x) == 0:
+    if x is None or rate is None or rate <= 0 or len(x) == 0:
         return None
     head = np.asarray(x, dtype=np.float64)[: int(np.floor(seconds * rate))]
     y = resample(head, float(rate), float(new_rate)).astype(np.float32)

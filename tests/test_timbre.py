@@ -186,6 +186,7 @@ def waves_dir(tmp_path_factory):
         ("one.wav", 2000, [0.5], None),
         ("empty.wav", 2000, [], None),
         ("broken.wav", None, None, "Error: made-up decode failure"),
+        ("no_rate.wav", 0, [0.1, 0.2, 0.3], None),
     ]
     table = pa.table(
         {
@@ -207,7 +208,7 @@ def _check_rows(df, index, compute, clips):
     got = {}
     for r in df.collect():
         got.setdefault(r["clip_id"], {})[r[index]] = r
-    assert set(got) == {k for k, (_, s) in clips.items() if s}
+    assert set(got) == {k for k, (r, s) in clips.items() if s and r}
     for clip, by_row in got.items():
         rate, samples = clips[clip]
         want = compute(np.asarray(samples, dtype=np.float32).astype(np.float64), rate)
@@ -246,6 +247,7 @@ def test_resample_clips_job(spark, waves_dir):
     folder, clips = waves_dir
     rows = {r["clip_id"]: r for r in cleaning.resample_clips(spark, folder).collect()}
     assert "broken.wav" not in rows and rows["empty.wav"]["n_samples"] == 0
+    assert rows.pop("no_rate.wav")["samples"] is None
     for clip, r in rows.items():
         rate, samples = clips[clip]
         want = TB.resample(np.asarray(samples, dtype=np.float32), rate, 16000)
@@ -259,7 +261,8 @@ def test_resample_clips_job(spark, waves_dir):
 def test_handcrafted_vector_layout(spark, waves_dir):
     folder, clips = waves_dir
     rows = {r["clip_id"]: r for r in features.handcrafted_feature_vectors(spark, folder).collect()}
-    assert set(rows) == {k for k, (_, s) in clips.items() if s}
+    assert rows.pop("no_rate.wav")["features"] is None
+    assert set(rows) == {k for k, (r, s) in clips.items() if s and r}
     names = features.HANDCRAFTED_NAMES
     assert len(names) == len(set(names)) == 196
     for clip, r in rows.items():

@@ -98,6 +98,7 @@ def detect(
     return graded.select(
         F.col("_dev").alias("device_id"), "window_no", "window_start", "window_end",
         "sound_class", "confidence", "agreement", "alert_level", "immediate",
+        F.date_format("window_end", "HH:mm:ss").alias("clock"),
     )
 
 
@@ -154,9 +155,9 @@ def run_live_detection(
 
 
 def read_detections(spark: SparkSession, base: str) -> DataFrame:
-    cols = ["device_id", "window_no", "window_start", "window_end", "sound_class", "confidence", "agreement", "alert_level", "immediate"]
+    cols = ["device_id", "window_no", "window_start", "window_end", "sound_class", "confidence", "agreement", "alert_level", "immediate", "clock"]
     try:
         return spark.read.parquet(f"{base}/detections").select(*cols)
     except AnalysisException:
-        schema = "device_id string, window_no bigint, window_start timestamp, window_end timestamp, sound_class string, confidence double, agreement string, alert_level string, immediate boolean"
+        schema = "device_id string, window_no bigint, window_start timestamp, window_end timestamp, sound_class string, confidence double, agreement string, alert_level string, immediate boolean, clock string"
         return spark.createDataFrame([], schema)

@@ -58,6 +58,7 @@ def test_detections_follow_the_ensemble_gate_and_alerts(spark):
     assert all_rows[0]["sound_class"] == "siren"
 
     for r in all_rows.values():
+        assert r["clock"] == r["window_end"].strftime("%H:%M:%S")
         assert r["agreement"] in ("both", "forest", "network")
         high = r["confidence"] >= 0.8
         assert r["immediate"] == (high and r["sound_class"] == "siren")

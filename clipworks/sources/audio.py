@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipworks.session import spread
+
 DECODED = T.StructType(
     [
         T.StructField("sample_rate", T.IntegerType()),
@@ -83,7 +85,7 @@ def decode_clips(spark: SparkSession, root: str, glob: str = "*.wav", max_second
         .option("pathGlobFilter", glob)
         .load(root.rstrip("/"))
     )
-    decoded = files.select("path", decode_udf(max_seconds)("content").alias("d"))
+    decoded = spread(files).select("path", decode_udf(max_seconds)("content").alias("d"))
     return decoded.select(
         F.element_at(F.split("path", "/"), -1).alias("clip_id"),
         "path",

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clipworks.functions import signal as S
 from clipworks.operators import corpus, quality, scoring, split
-from clipworks.plans import cleaning, models, splits
+from clipworks.plans import cleaning, embeddings, models, packets, scores, splits
+from clipworks.plans import corpus as corpus_jobs
 from clipworks.schemas import CLIP_META
 from clipworks.sources.sinks import write_table
 
@@ -228,3 +229,20 @@ def test_saved_forest_scores_like_the_fitted_one(spark, data_dir, out_dir):
     assert loaded and loaded.keys() == fitted.keys()
     for k, r in loaded.items():
         assert r["pred"] == fitted[k]["pred"] and r["probs"] == fitted[k]["probs"]
+
+
+def test_writing_jobs_store_what_they_return(spark, data_dir, out_dir):
+    stored = corpus_jobs.filter_target_clips(spark, data_dir, output_dir=out_dir)
+    assert stored.count() == corpus_jobs.filter_target_clips(spark, data_dir).count()
+    assert spark.read.parquet(f"{out_dir}/filtered_clips").count() == stored.count()
+    accuracy = scores.evaluate_stored_scores(spark, data_dir, output_dir=out_dir)
+    for table in ("model_accuracy", "per_class_accuracy", "confusion_matrix", "classification_report", "model_recommendation"):
+        assert spark.read.parquet(f"{out_dir}/{table}").count() > 0
+    assert accuracy.count() == spark.read.parquet(f"{out_dir}/model_accuracy").count()
+    matrix = embeddings.build_training_matrix(spark, data_dir, output_dir=out_dir)
+    assert matrix.count() == embeddings.build_training_matrix(spark, data_dir).count()
+    issues = packets.packet_validation(spark, data_dir, output_dir=out_dir)
+    assert spark.read.parquet(f"{out_dir}/packet_quarantine").count() == issues.count()
+    assert spark.read.parquet(f"{out_dir}/valid_packets").count() > 0
+    profile = corpus_jobs.explore_corpus(spark, data_dir, output_dir=out_dir)
+    assert spark.read.parquet(f"{out_dir}/class_profile").count() == profile.count()

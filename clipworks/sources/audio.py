@@ -1,4 +1,4 @@
-"""Decode a folder of PCM WAV clips into the waveform table, and read the live settings file.
+"""Decode a folder of WAV clips into the waveform table, and read the live settings file.
 
 The folder is scanned with ``binaryFile`` (each file one row, small files packed into one
 task up to the scan's partition size); each file's bytes are decoded by a small stdlib
@@ -46,21 +46,62 @@ def _pcm_to_float(raw: bytes, width: int) -> np.ndarray:
     raise ValueError(f"unsupported sample width {width}")
 
 
+def _read_pcm(content: bytes, max_seconds: float | None) -> tuple[int, int, np.ndarray]:
+    """Rate, channels and interleaved floats of an integer-PCM WAV file (stdlib reader)."""
+    with wave.open(io.BytesIO(content)) as w:
+        channels, width, rate = w.getnchannels(), w.getsampwidth(), w.getframerate()
+        frames = w.getnframes() if max_seconds is None else min(w.getnframes(), int(max_seconds * rate))
+        raw = w.readframes(frames)
+    usable = len(raw) // (width * channels) * (width * channels)
+    return rate, channels, _pcm_to_float(raw[:usable], width)
+
+
+def _read_float(content: bytes, max_seconds: float | None) -> tuple[int, int, np.ndarray]:
+    """Rate, channels and interleaved floats of an IEEE-float WAV file (format 3, 32 or 64 bit),
+    read from its RIFF chunks; the fallback for files the integer-PCM reader refuses."""
+    if content[:4] != b"RIFF" or content[8:12] != b"WAVE":
+        raise ValueError("not a RIFF/WAVE file")
+    fmt, data, pos = None, None, 12
+    while pos + 8 <= len(content):
+        tag, size = content[pos : pos + 4], int.from_bytes(content[pos + 4 : pos + 8], "little")
+        body = content[pos + 8 : pos + 8 + size]
+        if tag == b"fmt ":
+            fmt = body
+        elif tag == b"data":
+            data = body
+        pos += 8 + size + (size & 1)
+    if fmt is None or data is None:
+        raise ValueError("missing fmt or data chunk")
+    code, channels, rate = (int.from_bytes(fmt[a:b], "little") for a, b in ((0, 2), (2, 4), (4, 8)))
+    bits = int.from_bytes(fmt[14:16], "little")
+    if code == 0xFFFE and len(fmt) >= 26:
+        code = int.from_bytes(fmt[24:26], "little")
+    if code != 3 or bits not in (32, 64):
+        raise ValueError(f"unsupported WAV format {code} with {bits} bits")
+    x = np.frombuffer(data[: len(data) // (bits // 8) * (bits // 8)], dtype="<f4" if bits == 32 else "<f8")
+    x = x[: len(x) // channels * channels]
+    if max_seconds is not None:
+        x = x[: int(max_seconds * rate) * channels]
+    return rate, channels, x.astype(np.float32)
+
+
 def decode_wav(content: bytes | None, max_seconds: float | None = None) -> dict:
-    """One file's rate, mono samples (channel mean) and error, as a row of :data:`DECODED`."""
+    """One file's rate, mono samples (channel mean) and error, as a row of :data:`DECODED`.
+
+    Integer PCM goes through the stdlib reader; a file it refuses is tried as IEEE-float WAV;
+    when both fail the row carries both messages.
+    """
     if content is None:
         return {"sample_rate": None, "samples": None, "error": "Error: no content"}
     try:
-        with wave.open(io.BytesIO(content)) as w:
-            channels, width, rate = w.getnchannels(), w.getsampwidth(), w.getframerate()
-            frames = w.getnframes() if max_seconds is None else min(w.getnframes(), int(max_seconds * rate))
-            raw = w.readframes(frames)
-        usable = len(raw) // (width * channels) * (width * channels)
-        x = _pcm_to_float(raw[:usable], width)
-        if channels > 1:
-            x = x.reshape(-1, channels).mean(axis=1).astype(np.float32)
-    except Exception as e:
-        return {"sample_rate": None, "samples": None, "error": f"Error: {e}"}
+        rate, channels, x = _read_pcm(content, max_seconds)
+    except Exception as first:
+        try:
+            rate, channels, x = _read_float(content, max_seconds)
+        except Exception as second:
+            return {"sample_rate": None, "samples": None, "error": f"Error: {first}; {second}"}
+    if channels > 1:
+        x = x.reshape(-1, channels).mean(axis=1).astype(np.float32)
     return {"sample_rate": int(rate), "samples": x, "error": None}
 
 

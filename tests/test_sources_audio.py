@@ -22,7 +22,7 @@ def _write(path, frames: np.ndarray, width: int, rate: int, channels: int = 1) -
 
 @pytest.fixture(scope="module")
 def wav_dir(tmp_path_factory):
-    """Made-up clips in several PCM layouts, an empty one, a broken one and a stray text file."""
+    """Made-up clips in several integer-PCM layouts and one float layout, an empty one, a broken one and a stray text file."""
     folder = tmp_path_factory.mktemp("wavs")
     rng = np.random.default_rng(3)
     mono = rng.integers(-32768, 32767, 3000, dtype=np.int16)
@@ -38,6 +38,11 @@ def wav_dir(tmp_path_factory):
     _write(folder / "s24.wav", packed, 3, 16000)
     _write(folder / "s32.wav", s32.astype("<i4"), 4, 8000)
     _write(folder / "empty.wav", np.zeros(0, dtype="<i2"), 2, 4000)
+    floats = rng.uniform(-1, 1, (700, 2)).astype("<f4")
+    fmt = (3).to_bytes(2, "little") + (2).to_bytes(2, "little") + (8000).to_bytes(4, "little") + (64000).to_bytes(4, "little")
+    fmt += (8).to_bytes(2, "little") + (32).to_bytes(2, "little")
+    body = b"WAVE" + b"fmt " + len(fmt).to_bytes(4, "little") + fmt + b"data" + floats.nbytes.to_bytes(4, "little") + floats.tobytes()
+    (folder / "float32.wav").write_bytes(b"RIFF" + len(body).to_bytes(4, "little") + body)
     (folder / "broken.wav").write_bytes(b"RIFF\x00\x00made-up bytes, not audio")
     (folder / "notes.txt").write_text("made-up stray file")
     want = {
@@ -47,6 +52,7 @@ def wav_dir(tmp_path_factory):
         "s24.wav": (16000, s24 / float(1 << 23)),
         "s32.wav": (8000, s32 / float(1 << 31)),
         "empty.wav": (4000, np.zeros(0)),
+        "float32.wav": (8000, floats.astype(np.float64).mean(axis=1)),
     }
     return str(folder), want
 

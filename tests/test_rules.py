@@ -10,6 +10,7 @@ from clipworks.operators import corpus, quality, scoring, split
 from clipworks.plans import cleaning, embeddings, models, packets, scores, splits
 from clipworks.plans import corpus as corpus_jobs
 from clipworks.schemas import CLIP_META
+from clipworks.session import spread
 from clipworks.sources.sinks import write_table
 
 META_COLS = [f.name for f in CLIP_META.fields]
@@ -199,7 +200,9 @@ def test_gate_and_alert_levels(spark):
     assert graded["c"]["confidence_text"] == "79.0%"
 
 
-def test_split_leakage_matches_the_split(spark, data_dir):
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
+def test_split_leakage_matches_the_split(spark, request, which):
+    data_dir = request.getfixturevalue(which)
     rows = splits.split_rows(spark, data_dir).collect()
     per = {}
     for r in rows:
@@ -246,3 +249,12 @@ def test_writing_jobs_store_what_they_return(spark, data_dir, out_dir):
     assert spark.read.parquet(f"{out_dir}/valid_packets").count() > 0
     profile = corpus_jobs.explore_corpus(spark, data_dir, output_dir=out_dir)
     assert spark.read.parquet(f"{out_dir}/class_profile").count() == profile.count()
+
+
+def test_spread_repartitions_only_small_scans(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 100, 1, 1)
+    spread_one = spread(one)
+    assert spread_one.rdd.getNumPartitions() == cores and spread_one.count() == 100
+    many = spark.range(0, 100, 1, cores * 2)
+    assert spread(many) is many

@@ -35,8 +35,7 @@ CONTRAST_BANDS = 6
 CONTRAST_FMIN = 200.0
 CONTRAST_QUANTILE = 0.02
 N_CHROMA = 12
-CHROMA_CENTRE_OCTAVE = 5.0
-CHROMA_OCTAVE_WIDTH = 2.0
+LOWEST_PITCH = 27.5
 POWER_FLOOR = 1e-10
 TOP_DB = 80.0
 
@@ -118,58 +117,42 @@ def mfcc(power: np.ndarray, rate: float, n_mfcc: int = N_MFCC) -> np.ndarray:
 
 
 @lru_cache(maxsize=16)
-def contrast_bands(rate: float, n_fft: int = FRAME_LENGTH) -> tuple[tuple[np.ndarray, int], ...]:
-    """Per band: the bins it compares and how many of them make its peak and its valley.
+def contrast_bands(rate: float, n_fft: int = FRAME_LENGTH) -> tuple[tuple[int, int, int], ...]:
+    """First bin, bin after the last, and bins in the peak (and valley) of each band.
 
-    A band holds the bins between its edges plus the bin just below its lower edge; the
-    last band runs to the Nyquist frequency, the others drop their top bin.
+    The first band lies below ``CONTRAST_FMIN``; each other one is the octave from its lower edge up to, but
+    without, the next edge.
     """
-    freqs = np.linspace(0.0, rate / 2.0, n_fft // 2 + 1)
-    edges = np.concatenate([[0.0], CONTRAST_FMIN * 2.0 ** np.arange(CONTRAST_BANDS + 1)])
-    if edges[-2] >= rate / 2.0:
+    edges = [0.0] + [CONTRAST_FMIN * 2.0**k for k in range(CONTRAST_BANDS + 1)]
+    if edges[-2] >= rate / 2:
         raise ValueError(f"spectral contrast bands up to {edges[-2]:.0f} Hz need a sample rate above {2 * edges[-2]:.0f}")
-    bands = []
-    for k in range(CONTRAST_BANDS + 1):
-        member = (freqs >= edges[k]) & (freqs <= edges[k + 1])
-        first, last = np.flatnonzero(member)[[0, -1]]
-        if k > 0:
-            member[first - 1] = True
-        if k == CONTRAST_BANDS:
-            member[last + 1 :] = True
-        take = max(1, int(np.rint(CONTRAST_QUANTILE * member.sum())))
-        idx = np.flatnonzero(member)
-        bands.append((idx if k == CONTRAST_BANDS else idx[:-1], take))
-    return tuple(bands)
+    bins = [min(int(np.ceil(edge * n_fft / rate)), n_fft // 2 + 1) for edge in edges]
+    return tuple((low, high, max(1, int(CONTRAST_QUANTILE * (high - low)))) for low, high in zip(bins, bins[1:]))
 
 
 def spectral_contrast(magnitude: np.ndarray, rate: float) -> np.ndarray:
     """Contrast in decibels, 7 x frames."""
     peaks, valleys = [], []
-    for idx, take in contrast_bands(float(rate), 2 * (magnitude.shape[1] - 1)):
-        ordered = np.sort(magnitude[:, idx], axis=1)
+    for low, high, take in contrast_bands(float(rate), 2 * (magnitude.shape[1] - 1)):
+        ordered = np.sort(magnitude[:, low:high], axis=1)
         valleys.append(ordered[:, :take].mean(axis=1))
         peaks.append(ordered[:, -take:].mean(axis=1))
     return to_db(np.asarray(peaks)) - to_db(np.asarray(valleys))
 
 
 @lru_cache(maxsize=16)
-def chroma_filters(rate: float, n_fft: int = FRAME_LENGTH) -> np.ndarray:
-    """12 x ``n_fft/2 + 1`` weights folding spectrum bins onto pitch classes, C first."""
-    freqs = np.arange(1, n_fft) * rate / n_fft
-    pitch = N_CHROMA * np.log2(freqs / (440.0 / 16.0))
-    pitch = np.concatenate([[pitch[0] - 1.5 * N_CHROMA], pitch])
-    width = np.concatenate([np.maximum(np.diff(pitch), 1.0), [1.0]])
-    half = np.round(N_CHROMA / 2.0)
-    dist = np.remainder(pitch[None, :] - np.arange(N_CHROMA)[:, None] + half + 10 * N_CHROMA, N_CHROMA) - half
-    weights = np.exp(-0.5 * (2.0 * dist / width[None, :]) ** 2)
-    weights /= np.sqrt((weights**2).sum(axis=0, keepdims=True))
-    weights *= np.exp(-0.5 * ((pitch / N_CHROMA - CHROMA_CENTRE_OCTAVE) / CHROMA_OCTAVE_WIDTH) ** 2)[None, :]
-    return np.roll(weights, -3, axis=0)[:, : n_fft // 2 + 1]
+def pitch_classes(rate: float, n_fft: int = FRAME_LENGTH) -> np.ndarray:
+    """The pitch class (C is 0) nearest to each spectrum bin's frequency, -1 below the lowest piano key."""
+    hz = np.arange(n_fft // 2 + 1) * rate / n_fft
+    audible = hz >= LOWEST_PITCH
+    semitones = np.rint(N_CHROMA * np.log2(np.where(audible, hz, 440.0) / 440.0)).astype(int)
+    return np.where(audible, (semitones + 9) % N_CHROMA, -1)
 
 
 def chroma(power: np.ndarray, rate: float) -> np.ndarray:
     """Pitch-class energies, 12 x frames, each frame scaled to a maximum of 1."""
-    raw = chroma_filters(float(rate), 2 * (power.shape[1] - 1)) @ power.T
+    own = pitch_classes(float(rate), 2 * (power.shape[1] - 1))
+    raw = np.stack([power[:, own == k].sum(axis=1) for k in range(N_CHROMA)])
     top = raw.max(axis=0, keepdims=True)
     return np.where(top > 0, raw / np.where(top > 0, top, 1.0), 0.0)
 

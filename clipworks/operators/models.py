@@ -71,11 +71,11 @@ def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()):
     return forest.fit(train)
 
 
-def replicate_by_weight(train: DataFrame) -> DataFrame:
-    """Each row repeated ``round(weight / smallest weight)`` times: class weights for a model without row weights."""
+def replicate_by_weight(train: DataFrame, parts: int = 4) -> DataFrame:
+    """Each row repeated ``round(parts * weight / smallest weight)`` times: class weights for a model without row weights."""
     lo = train.agg(F.min("weight").alias("_lo")).withColumn("_k", F.lit(1))
     j = train.withColumn("_k", F.lit(1)).join(F.broadcast(lo), "_k")
-    copies = F.greatest(F.lit(1), F.round(F.col("weight") / F.col("_lo")).cast("int"))
+    copies = F.greatest(F.lit(1), F.round(parts * F.col("weight") / F.col("_lo")).cast("int"))
     return j.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_k", "_lo", "_copy")
 
 

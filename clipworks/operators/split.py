@@ -31,8 +31,8 @@ def _key_match(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
 def _largest_remainder(counts: DataFrame, count_col: str, total: Column, share_num: int, share_den: int, strata: list[str], out: str) -> DataFrame:
     """Add quota column ``out``: floor(c * n_sel / N) plus one leftover unit for the strata with the largest remainders.
 
-    ``n_sel = ceil(N * share_num / share_den)``.  A stratum with a single row never takes a
-    leftover unit.  Arithmetic is in DECIMAL(38,0) so products of large counts cannot overflow.
+    ``n_sel = ceil(N * share_num / share_den)`` and the quotas always add up to it: strata with two or
+    more rows take leftover units first, those with a single row only when units remain.  Arithmetic is in DECIMAL(38,0) so products of large counts cannot overflow.
     ``counts`` is the small per-stratum table, so its unpartitioned windows are cheap.
     """
     all_rows = Window.partitionBy()
@@ -44,12 +44,9 @@ def _largest_remainder(counts: DataFrame, count_col: str, total: Column, share_n
         "_r", F.expr(f"pmod(CAST({count_col} AS DECIMAL(38,0)) * _sel, _n)")
     )
     step = step.withColumn("_left", F.col("_sel") - F.sum("_q").over(all_rows))
-    eligible = F.col(count_col) >= 2
-    order = [F.desc("_r")] + [F.asc_nulls_first(s) for s in strata]
-    step = step.withColumn(
-        "_rk", F.when(eligible, F.row_number().over(Window.partitionBy(eligible).orderBy(*order)))
-    )
-    extra = F.when(eligible & (F.col("_rk") <= F.col("_left")), 1).otherwise(0)
+    order = [F.desc(F.least(F.col(count_col), F.lit(2))), F.desc("_r")] + [F.asc_nulls_first(s) for s in strata]
+    step = step.withColumn("_rk", F.row_number().over(Window.partitionBy().orderBy(*order)))
+    extra = F.when(F.col("_rk") <= F.col("_left"), 1).otherwise(0)
     return step.withColumn(out, (F.col("_q") + extra).cast("bigint")).drop("_n", "_sel", "_q", "_r", "_left", "_rk")
 
 

@@ -15,7 +15,7 @@ from clipworks.operators import quality as ops
 from clipworks.operators.quality import QualityLimits
 from clipworks.plans.corpus import _EXPECTED, _TARGET_ROWS
 from clipworks.plans.tables import Corpus
-from clipworks.session import cut_lineage, spread
+from clipworks.session import cut_lineage
 from clipworks.sources.sinks import require_rows, write_table
 
 
@@ -31,7 +31,7 @@ class CleaningInputs:
     @cached_property
     def facts(self) -> DataFrame:
         """Per-clip decode status and loudness from one waveform scan, materialised once for all checks."""
-        return cut_lineage(ops.wave_facts(spread(self.corpus.clip_waves), self.limits))
+        return cut_lineage(ops.wave_facts(self.corpus.clip_waves, self.limits))
 
     def validation(self) -> DataFrame:
         return ops.decode_validation(self.rows, self.corpus.clip_files, self.facts)
@@ -125,17 +125,15 @@ def clean_clips_job(
 
     With ``output_dir`` it writes (as new tables) the cleaned clip table, the
     decode failures, the quality table and the retention report, and returns the cleaned table
-    as written.  When no clip passes it stops before writing anything.
+    as written.  When no clip passes it stops with an error, before any write.
     """
     inputs = CleaningInputs(spark, data_dir, limits)
-    cleaned = inputs.cleaned()
+    quality = cut_lineage(inputs.quality())
+    cleaned = ops.cleaned_rows(inputs.rows, quality)
+    require_rows(cleaned, "clean_clips_job")
     if output_dir is None:
         return cleaned
     base = output_dir.rstrip("/")
-    quality_path = write_table(inputs.quality(), f"{base}/_staging_quality")
-    quality = spark.read.parquet(quality_path)
-    cleaned = ops.cleaned_rows(inputs.rows, quality)
-    require_rows(cleaned, "clean_clips_job")
     write_table(quality, f"{base}/clip_quality")
     write_table(ops.failures(inputs.validation()), f"{base}/decode_failures")
     path = write_table(cleaned, f"{base}/cleaned_clips")
@@ -190,7 +188,7 @@ FROM j GROUP BY fold
 
 def silence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loudness, peak and silence flag of every non-empty decoded clip."""
-    return ops.silence_flags(spread(Corpus(spark, data_dir).clip_waves))
+    return ops.silence_flags(Corpus(spark, data_dir).clip_waves)
 
 
 SILENCE_FLAGS_SQL = """
@@ -204,7 +202,7 @@ SELECT clip_id, rms, peak, rms < 0.005 AND peak < 0.02 AS is_silent FROM l
 
 def fixed_length_clips(spark: SparkSession, data_dir: str, seconds: float = 3.0) -> DataFrame:
     """Every decoded clip cut or zero padded to ``seconds`` at its own rate."""
-    return ops.fixed_length_clips(spread(Corpus(spark, data_dir).clip_waves), seconds)
+    return ops.fixed_length_clips(Corpus(spark, data_dir).clip_waves, seconds)
 
 
 FIXED_LENGTH_CLIPS_SQL = """
@@ -225,12 +223,12 @@ def resample_clips(spark: SparkSession, data_dir: str, rate: int = 16000, second
     Chain with :func:`clipworks.operators.quality.fixed_length_clips` for fixed 3-second
     inputs; ``seconds`` converts only each clip's head.
     """
-    return ops.resampled_clips(spread(Corpus(spark, data_dir).clip_waves), rate, seconds)
+    return ops.resampled_clips(Corpus(spark, data_dir).clip_waves, rate, seconds)
 
 
 def sample_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, population std, max, min and median of each non-empty decoded clip."""
-    return ops.sample_statistics(spread(Corpus(spark, data_dir).clip_waves))
+    return ops.sample_statistics(Corpus(spark, data_dir).clip_waves)
 
 
 SAMPLE_STATISTICS_SQL = """

@@ -23,13 +23,13 @@ _TARGET_ROWS = "SELECT m.*, t.target_class_id FROM clip_meta m JOIN target_class
 def filter_target_clips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep metadata rows of the target classes with their numeric id; write them when ``output_dir`` is given.
 
-    Stops with :class:`~clipworks.sources.sinks.EmptyResultError` before writing when no row is kept.
+    Stops with :class:`~clipworks.sources.sinks.EmptyResultError`, before any write, when no row is kept.
     """
     c = Corpus(spark, data_dir)
     kept = ops.target_rows(c.clip_meta, c.target_classes)
+    require_rows(kept, "filter_target_clips")
     if output_dir is None:
         return kept
-    require_rows(kept, "filter_target_clips")
     path = write_table(kept, f"{output_dir.rstrip('/')}/filtered_clips")
     return spark.read.parquet(path)
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from clipworks.functions import spectral as SP
 from clipworks.functions import timbre as TB
 from clipworks.plans.tables import Corpus
-from clipworks.session import spread
 
 
 def frame_feature_table(waves: DataFrame) -> DataFrame:
@@ -26,7 +25,7 @@ def frame_feature_table(waves: DataFrame) -> DataFrame:
 
 
 def _stats(spark: SparkSession, data_dir: str, feature: str, prefix: str, with_count: bool = False) -> DataFrame:
-    table = frame_feature_table(spread(Corpus(spark, data_dir).clip_waves.where(F.size("samples") > 0)))
+    table = frame_feature_table(Corpus(spark, data_dir).clip_waves.where(F.size("samples") > 0))
     values = F.col(f"f.{feature}")
     cols = [F.size(values).cast("int").alias("n_frames")] if with_count else []
     return table.select("clip_id", *cols, *SP.four_stats(values, prefix))
@@ -87,7 +86,7 @@ def spectral_bandwidth_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dominant frequency of each whole clip from its unwindowed spectrum."""
-    waves = spread(Corpus(spark, data_dir).clip_waves.where(F.size("samples") >= 2))
+    waves = Corpus(spark, data_dir).clip_waves.where(F.size("samples") >= 2)
     peak = waves.select("clip_id", "sample_rate", F.size("samples").alias("_n"), SP.whole_clip_peak("samples").alias("p"))
     return peak.select(
         "clip_id",
@@ -99,7 +98,7 @@ def peak_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _row_stats(spark: SparkSession, data_dir: str, udf_factory, index: str, rate: float | None) -> DataFrame:
     """One row per non-empty clip and matrix row: four statistics over the frames."""
-    waves = spread(Corpus(spark, data_dir).clip_waves.where(F.size("samples") > 0))
+    waves = Corpus(spark, data_dir).clip_waves.where(F.size("samples") > 0)
     out_rate = F.col("sample_rate") if rate is None else F.lit(int(rate))
     per_clip = waves.select("clip_id", out_rate.alias("sample_rate"), udf_factory(rate)("samples", "sample_rate").alias("_m"))
     stats = per_clip.select(
@@ -205,4 +204,4 @@ def handcrafted_feature_vectors(spark: SparkSession, data_dir: str, rate: float
 
     155 positions are computed, the rest are zero padding; :data:`HANDCRAFTED_NAMES` names them.
     """
-    return handcrafted_features(spread(Corpus(spark, data_dir).clip_waves.where(F.size("samples") > 0)), rate, seconds)
+    return handcrafted_features(Corpus(spark, data_dir).clip_waves.where(F.size("samples") > 0), rate, seconds)

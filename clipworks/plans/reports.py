@@ -24,7 +24,7 @@ from clipworks.operators import split as split_ops
 from clipworks.plans.features import HANDCRAFTED_NAMES, VECTOR_WIDTH, handcrafted_features
 from clipworks.plans.splits import split_rows
 from clipworks.plans.tables import Corpus
-from clipworks.session import cut_lineage, spread
+from clipworks.session import cut_lineage
 from clipworks.sources.audio import decode_clips
 from clipworks.sources.sinks import write_table
 
@@ -48,7 +48,7 @@ def _labelled_vectors(spark: SparkSession, data_dir: str, vectors: DataFrame | N
         F.min("class").alias("class"), F.min("split").alias("split")
     )
     if vectors is None:
-        vectors = handcrafted_features(spread(c.clip_waves.join(split.select("clip_id"), "clip_id", "left_semi")))
+        vectors = handcrafted_features(c.clip_waves.join(split.select("clip_id"), "clip_id", "left_semi"))
     labels = corpus_ops.label_encoding(c.target_classes)
     matrix = vectors.join(split, "clip_id").join(labels, "class").select(
         "clip_id", "split", "class", F.col("features").alias("vector"), "label_index"
@@ -151,7 +151,7 @@ def single_clip_report(
     waves = Corpus(spark, data_dir).clip_waves
     if clip_ids is not None:
         waves = waves.where(F.col("clip_id").isin(list(clip_ids)))
-    vectors = cut_lineage(handcrafted_features(spread(waves)))
+    vectors = cut_lineage(handcrafted_features(waves))
     if models is None:
         models = fit_clip_models(spark, data_dir, vectors if clip_ids is None else None)
     return clip_report(vectors, models)
@@ -229,4 +229,4 @@ def file_report(spark: SparkSession, path: str, models: ClipModels, glob: str =
     :func:`clipworks.sources.audio.decode_clips` says why.
     """
     waves = decode_clips(spark, path, glob).where(F.size("samples") > 0)
-    return clip_report(handcrafted_features(spread(waves)), models)
+    return clip_report(handcrafted_features(waves), models)

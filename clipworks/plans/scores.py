@@ -13,6 +13,7 @@ from clipworks.operators import corpus as corpus_ops
 from clipworks.operators import scoring as ops
 from clipworks.plans.corpus import _TARGET_ROWS
 from clipworks.plans.tables import Corpus
+from clipworks.session import cut_lineage
 from clipworks.sources.sinks import EmptyResultError, write_table, write_text
 
 
@@ -253,14 +254,13 @@ def evaluate_stored_scores(spark: SparkSession, data_dir: str, output_dir: str |
     plain-text view, and fails before writing when no clip has both truth and a score.
     """
     s = ScoreInputs(spark, data_dir)
-    accuracy = s.accuracy()
+    accuracy = cut_lineage(s.accuracy())
+    if accuracy.where(F.col("n") > 0).isEmpty():
+        raise EmptyResultError("evaluate_stored_scores: no clip has both truth and a score")
     if output_dir is None:
         return accuracy
     base = output_dir.rstrip("/")
-    path = write_table(accuracy, f"{base}/model_accuracy")
-    accuracy = spark.read.parquet(path)
-    if accuracy.where(F.col("n") > 0).isEmpty():
-        raise EmptyResultError("evaluate_stored_scores: no clip has both truth and a score")
+    write_table(accuracy, f"{base}/model_accuracy")
     confusion = s.confusion()
     write_table(ops.per_class_accuracy(s.pairs(), s.truths), f"{base}/per_class_accuracy")
     write_table(confusion, f"{base}/confusion_matrix")

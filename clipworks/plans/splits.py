@@ -52,13 +52,13 @@ st AS (SELECT class, fold, count(*) AS c FROM cleaned GROUP BY class, fold),
 a1 AS (SELECT *, sum(c) OVER () AS n_all, (3 * sum(c) OVER () + 9) // 10 AS sel FROM st),
 b1 AS (SELECT *, (c * sel) // n_all AS fq, (c * sel) % n_all AS rem FROM a1),
 c1 AS (SELECT *, sel - sum(fq) OVER () AS left_over,
-              CASE WHEN c >= 2 THEN row_number() OVER (PARTITION BY c >= 2 ORDER BY rem DESC, class, fold NULLS FIRST) END AS rk FROM b1),
-s1 AS (SELECT class, fold, c, fq + CASE WHEN c >= 2 AND rk <= left_over THEN 1 ELSE 0 END AS q1 FROM c1),
+              row_number() OVER (ORDER BY least(c, 2) DESC, rem DESC, class, fold NULLS FIRST) AS rk FROM b1),
+s1 AS (SELECT class, fold, c, fq + CASE WHEN rk <= left_over THEN 1 ELSE 0 END AS q1 FROM c1),
 a2 AS (SELECT *, sum(q1) OVER () AS n_all, (sum(q1) OVER () + 2) // 3 AS sel FROM s1),
 b2 AS (SELECT *, (q1 * sel) // n_all AS fq, (q1 * sel) % n_all AS rem FROM a2),
 c2 AS (SELECT *, sel - sum(fq) OVER () AS left_over,
-              CASE WHEN q1 >= 2 THEN row_number() OVER (PARTITION BY q1 >= 2 ORDER BY rem DESC, class, fold NULLS FIRST) END AS rk FROM b2),
-quota AS (SELECT class, fold, c, q1, fq + CASE WHEN q1 >= 2 AND rk <= left_over THEN 1 ELSE 0 END AS q2 FROM c2)
+              row_number() OVER (ORDER BY least(q1, 2) DESC, rem DESC, class, fold NULLS FIRST) AS rk FROM b2),
+quota AS (SELECT class, fold, c, q1, fq + CASE WHEN rk <= left_over THEN 1 ELSE 0 END AS q2 FROM c2)
 """
 
 

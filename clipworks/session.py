@@ -7,7 +7,6 @@ names; :func:`work_dir` only invents a folder when that setting is absent (tests
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,8 +62,6 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of one job."""
     base = ensure_checkpoint_dir(spark)
     path = f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
     return path
 
 
@@ -72,22 +69,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (in the shared checkpoint folder) so lost executors do not recompute its whole plan."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many tasks as the cluster has cores, ahead of heavy per-row work
-    (Python over sample arrays, or long array expressions).
-
-    A table of real size already scans into more partitions than that and is returned as it
-    is (no exchange); only a small table stored in few row groups is redistributed, so its
-    clips are processed by all cores instead of one.  Where the partition count cannot be read
-    (a Spark Connect session has no RDD view) the DataFrame is returned as it is.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)

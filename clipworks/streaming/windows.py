@@ -1,23 +1,23 @@
 """Structured Streaming form of the live windowing.
 
 Packets are read as a stream in arrival order.  Each packet is copied to the one or two
-count-based windows it belongs to; the window's event time is its start (derived from the
-packet's capture time), which carries the watermark.  A first streaming aggregate keeps,
-per window and sequence number, only the first arrival (earliest ``received_at``), so the
-state holds one entry per packet however often it is delivered; a second one assembles each
-window from those entries.  Once the watermark passes a window's start it is emitted once
-(append mode) if all 47 packets are present and complete.  Copies with exactly the same
-arrival time are told apart by capture time and payload here, by stored position in the
-batch form.  Progress and state live under the
+count-based windows it belongs to, and the state of a window is kept under its device and number
+alone: clocks that drift or jitter never split it.  The state holds the first arrival of every packet, however often it is
+delivered.  Once the watermark passes the window's start, the window is closed: it is emitted, once, if all 47 packets are
+present and complete, and its state goes.  Progress and state live under the
 checkpoint folder, so a stopped query resumes without duplicates or loss.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clipworks.functions import signal as S
 from clipworks.operators.packets import WindowGeometry
 from clipworks.schemas import AUDIO_PACKETS
 from clipworks.session import work_dir
@@ -44,38 +44,76 @@ def window_stream(packets: DataFrame, g: WindowGeometry = WindowGeometry(), late
     seq = F.col("seq")
     lo = F.greatest(F.lit(0).cast("bigint"), F.ceil((seq - (g.window_packets - 1)) / g.hop_packets).cast("bigint"))
     hi = F.floor(seq / g.hop_packets).cast("bigint")
-    members = packets.select(
-        "device_id", "seq", "ts", "received_at", "pcm", F.explode(F.sequence(lo, hi)).alias("window_no")
-    )
-    offset_us = (seq - F.col("window_no") * g.hop_packets) * (packet_ms * 1000)
-    members = members.withColumn("wstart", F.timestamp_micros(F.unix_micros("ts") - offset_us))
-    first = members.withWatermark("wstart", lateness).groupBy("device_id", "window_no", "wstart", "seq").agg(
-        F.min_by(F.struct("ts", "pcm"), F.struct("received_at", "ts", "pcm")).alias("_f")
-    )
-    grouped = first.groupBy("device_id", "window_no", "wstart").agg(
-        F.array_sort(F.collect_list(F.struct("seq", F.col("_f.ts").alias("ts"), F.col("_f.pcm").alias("pcm")))).alias("_first")
-    )
-    complete = (
-        (F.size("_first") == g.window_packets)
-        & (F.col("_first")[0]["seq"] == F.col("window_no") * g.hop_packets)
-        & F.forall("_first", lambda x: x["pcm"].isNotNull() & (F.size(x["pcm"]) == g.packet_len))
-    )
-    start = F.col("_first")[0]["ts"] + F.expr(f"INTERVAL {g.head_ms} MILLISECONDS")
-    samples = F.slice(S.pcm_to_float(F.flatten(F.col("_first.pcm"))), g.drop_head + 1, g.window_len)
-    return grouped.where(complete).select(
+    members = packets.withWatermark("ts", lateness).select(
         "device_id",
-        "window_no",
-        start.alias("window_start"),
-        (start + F.expr(f"INTERVAL {g.window_ms} MILLISECONDS")).alias("window_end"),
-        samples.alias("samples"),
+        F.explode(F.sequence(lo, hi)).alias("window_no"),
+        "seq",
+        "ts",
+        F.unix_micros("ts").alias("captured"),
+        F.coalesce(F.unix_micros("received_at"), F.lit(0)).alias("arrived"),
+        "pcm",
     )
 
+    def assemble(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        first = {}
+        if state.exists:
+            for seq, arrived, captured, pcm in zip(*state.get):
+                first[seq] = (arrived, captured, pcm)
+        if state.hasTimedOut:
+            state.remove()
+            wanted = range(key[1] * g.hop_packets, key[1] * g.hop_packets + g.window_packets)
+            if all(k in first and len(first[k][2]) == 2 * g.packet_len for k in wanted):
+                pcm = np.frombuffer(b"".join(first[k][2] for k in wanted), np.int16)
+                start = pd.Timestamp(first[wanted[0]][1] + g.head_ms * 1000, unit="us")
+                samples = (pcm[g.drop_head : g.drop_head + g.window_len] / 32768).astype(np.float32)
+                yield pd.DataFrame({"device_id": [key[0]], "window_no": [key[1]], "window_start": [start], "window_end": [start + pd.Timedelta(milliseconds=g.window_ms)], "samples": [samples]})
+            return
+        for part in parts:
+            for seq, arrived, captured, pcm in zip(part["seq"], part["arrived"], part["captured"], part["pcm"]):
+                if seq not in first or arrived < first[seq][0]:
+                    first[int(seq)] = (int(arrived), int(captured), b"" if pcm is None else np.asarray(pcm, np.int16).tobytes())
+        state.update(tuple(map(list, zip(*((k, *v) for k, v in sorted(first.items()))))))
+        begin = min(v[1] - (k - key[1] * g.hop_packets) * packet_ms * 1000 for k, v in first.items()) // 1000
+        state.setTimeoutTimestamp(max(int(begin), state.getCurrentWatermarkMs() + 1))
+
+    return members.groupBy("device_id", "window_no").applyInPandasWithState(
+        assemble,
+        "device_id string, window_no bigint, window_start timestamp, window_end timestamp, samples array<float>",
+        "seq array<bigint>, arrived array<bigint>, captured array<bigint>, pcm array<binary>",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+
+
+def packet_issue_stream(packets: DataFrame, packet_len: int = 1024, lateness: str = "10 minutes", block: int = 256) -> DataFrame:
+    """Unusable packets of a stream: without payload, with a short one, or delivered before.
+
+    The state holds the numbers already seen of ``block`` packets of a device, until the watermark has passed them.
+    """
+    sized = packets.withWatermark("ts", lateness).select(
+        "device_id", F.floor(F.col("seq") / block).alias("block"), "seq", "ts", F.unix_millis("ts").alias("captured"), F.coalesce(F.unix_micros("received_at"), F.lit(0)).alias("arrived"), F.when(F.col("pcm").isNotNull(), F.size("pcm")).alias("n_samples")
+    )
 
-def payload_issues(packets: DataFrame, packet_len: int = 1024) -> DataFrame:
-    """Stateless part of the quarantine: packets with no payload or a short one."""
-    size = F.size("pcm").cast("int")
-    issue = F.when(F.col("pcm").isNull(), "null_pcm").when(size != packet_len, "short")
-    return packets.select("device_id", "seq", issue.alias("issue"), size.alias("n_samples")).where(F.col("issue").isNotNull())
+    def judge(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        seen, last = (set(state.get[0]), state.get[1]) if state.exists else (set(), 0)
+        found = []
+        for part in parts:
+            for seq, captured, size in part.sort_values("arrived", kind="stable")[["seq", "captured", "n_samples"]].itertuples(index=False):
+                size = None if pd.isna(size) else int(size)
+                if size != packet_len:
+                    found.append((key[0], int(seq), "null_pcm" if size is None else "short", size))
+                if seq in seen:
+                    found.append((key[0], int(seq), "repeat", size))
+                seen.add(int(seq))
+                last = max(last, int(captured))
+        state.update((sorted(seen), last))
+        state.setTimeoutTimestamp(max(last, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame(found, columns=["device_id", "seq", "issue", "n_samples"]).astype({"n_samples": "Int32"})
+
+    return sized.groupBy("device_id", "block").applyInPandasWithState(judge, "device_id string, seq bigint, issue string, n_samples int", "seen array<bigint>, last bigint", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def run_packet_windows(
@@ -97,7 +135,7 @@ def run_packet_windows(
         .start(f"{base}/windows")
     )
     quarantine = (
-        payload_issues(read_packet_stream(spark, data_dir))
+        packet_issue_stream(read_packet_stream(spark, data_dir), lateness=lateness)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", f"{base}/_checkpoints/quarantine")

@@ -10,8 +10,7 @@ from clipworks.operators import corpus, quality, scoring, split
 from clipworks.plans import cleaning, embeddings, models, packets, scores, splits
 from clipworks.plans import corpus as corpus_jobs
 from clipworks.schemas import CLIP_META
-from clipworks.session import spread
-from clipworks.sources.sinks import write_table
+from clipworks.sources.sinks import EmptyResultError, write_table
 
 META_COLS = [f.name for f in CLIP_META.fields]
 
@@ -251,10 +250,22 @@ def test_writing_jobs_store_what_they_return(spark, data_dir, out_dir):
     assert spark.read.parquet(f"{out_dir}/class_profile").count() == profile.count()
 
 
-def test_spread_repartitions_only_small_scans(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 100, 1, 1)
-    spread_one = spread(one)
-    assert spread_one.rdd.getNumPartitions() == cores and spread_one.count() == 100
-    many = spark.range(0, 100, 1, cores * 2)
-    assert spread(many) is many
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir", "small_dir"])
+def test_split_totals_follow_the_shares(spark, request, which):
+    rows = splits.split_rows(spark, request.getfixturevalue(which)).groupBy("split").count().collect()
+    counts = {r["split"]: r["count"] for r in rows}
+    total = sum(counts.values())
+    held_out = -(-3 * total // 10)
+    test = -(-held_out // 3)
+    assert (counts["train"], counts["validation"], counts["test"]) == (total - held_out, held_out - test, test)
+
+
+def test_jobs_without_rows_fail_and_write_nothing(spark, data_dir, tmp_path):
+    for name in ("clip_meta", "target_classes", "clip_files", "clip_waves", "clip_scores"):
+        table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        (table.limit(0) if name in ("clip_meta", "clip_waves") else table).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    for job in (corpus_jobs.filter_target_clips, cleaning.clean_clips_job, scores.evaluate_stored_scores):
+        for target in (None, f"{tmp_path}/out"):
+            with pytest.raises(EmptyResultError):
+                job(spark, f"{tmp_path}/in", output_dir=target)
+    assert not (tmp_path / "out").exists()

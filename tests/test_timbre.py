@@ -83,10 +83,8 @@ def test_contrast_matches_direct_definition():
     edges = [0.0, 200.0, 400.0, 800.0, 1600.0, 3200.0, 6400.0, 12800.0]
     peaks, valleys = [], []
     for k in range(7):
-        inside = [b for b in range(1025) if edges[k] <= freqs[b] <= edges[k + 1]]
-        member = ([inside[0] - 1] if k > 0 else []) + inside + (list(range(inside[-1] + 1, 1025)) if k == 6 else [])
-        take = max(1, round(0.02 * len(member)))
-        used = member if k == 6 else member[:-1]
+        used = [b for b in range(1025) if edges[k] <= freqs[b] < edges[k + 1]]
+        take = max(1, int(0.02 * len(used)))
         pk, vl = [], []
         for frame in mag:
             values = sorted(frame[b] for b in used)
@@ -123,22 +121,17 @@ def test_chroma_of_silence_is_zero():
     assert not c.any()
 
 
-def test_chroma_weights_match_direct_formula():
-    rate, n_fft = 8000.0, 2048
-    w = TB.chroma_filters(rate, n_fft)
-    for b in (1, 17, 300, 1024):
-        pitch = 12 * math.log2(b * rate / n_fft / 27.5)
-        nxt = 12 * math.log2((b + 1) * rate / n_fft / 27.5)
-        width = max(nxt - pitch, 1.0)
-        raw = []
-        for c in range(12):
-            d = (pitch - c + 6 + 120) % 12 - 6
-            raw.append(math.exp(-0.5 * (2 * d / width) ** 2))
-        norm = math.sqrt(sum(v * v for v in raw))
-        octave = math.exp(-0.5 * ((pitch / 12 - 5) / 2) ** 2)
-        want = [v / norm * octave for v in raw]
-        want = want[3:] + want[:3]
-        assert np.allclose(w[:, b], want, rtol=1e-9, atol=1e-12)
+def test_every_bin_goes_to_its_nearest_pitch_class():
+    own = TB.pitch_classes(8000.0, 2048)
+    assert own[0] == -1
+    assert TB.PITCH_CLASSES[own[round(440 * 2048 / 8000)]] == "A"
+    assert TB.PITCH_CLASSES[own[round(523.25 * 2048 / 8000)]] == "C"
+
+
+def test_a_tone_raises_the_contrast_of_its_octave():
+    rate = 22050.0
+    mag = np.sqrt(TB.power_spectra(frames_of(_tone([1200.0], rate, 8192))))
+    assert int(np.argmax(TB.spectral_contrast(mag, rate)[:, 4:-4].mean(axis=1))) == 3  # 800 to 1600 Hz
 
 
 def test_resample_round_trip_is_exact_for_whole_ratios():

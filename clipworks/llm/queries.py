@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipworks.llm import bpe, decontamination, lattice, nearest, personal, sharding, similarity, toxicity, wrappers
+from clipworks.llm import bpe, decontamination, lattice, nearest, personal, repeats, sharding, similarity, toxicity, wrappers
 from clipworks.llm.storage import stored
 from clipworks.sources.tables import read_table
 
@@ -111,3 +111,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return wrappers.main_texts(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document in passages of fifty bytes or more that an earlier document holds."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda a, s: a + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), _sha256(F.col("kept")).alias("kept_sha256"))

@@ -287,6 +287,7 @@ def score_documents(docs: DataFrame, model: LatticeModel) -> DataFrame:
         base = np.log10(counts + 1) - log_total
         for batch in batches:
             row = batch.column("row").to_numpy()
+            ids = batch.column("doc_id").cast(pa.int64())
             for span in slices(batch.column("text")):
                 found = words(span, SPACED)
                 own = found.hashes.view(np.int64)
@@ -313,20 +314,22 @@ def score_documents(docs: DataFrame, model: LatticeModel) -> DataFrame:
                     "base": np.concatenate([add(base) + np.log10(ends + 1) - log_total, zeros]),
                     "log_p": np.concatenate([add(log_p) + log_end, zeros]),
                 }
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in columns.values()], list(columns))
+                own_ids = pa.concat_arrays([ids.slice(span.first, len(span)), pa.nulls(len(new), pa.int64())])
+                yield pa.RecordBatch.from_arrays([own_ids, *map(pa.array, columns.values())], ["doc_id", *columns])
 
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.col("text").cast("string").alias("text"))
-    looked = texts.select("row", "text").mapInArrow(look_up, "row long, key long, times long, n_tokens long, n_known long, base double, log_p double")
+    looked = texts.mapInArrow(look_up, "doc_id long, row long, key long, times long, n_tokens long, n_known long, base double, log_p double")
     rare = model.words.select("key", F.col("count").alias("seen"), F.col("log_p").alias("word_log_p"))
     times, seen = F.col("times"), F.coalesce(F.col("seen"), F.lit(0))
-    scored = (
+    return (
         looked.join(rare, "key", "left")
         .groupBy("row")
         .agg(
+            F.max("doc_id").alias("doc_id"),
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("n_known") + F.when(seen > 0, times).otherwise(0)).alias("n_known"),
             F.sum(F.col("base") + times * (F.log10(seen + 1) - log_total)).alias("base_score"),
             (F.sum(F.col("log_p") + F.when(times > 0, times * F.col("word_log_p")).otherwise(0.0)) / float(np.log(10))).alias("score"),
         )
+        .drop("row")
     )
-    return texts.select("doc_id", "row").join(scored, "row").drop("row")

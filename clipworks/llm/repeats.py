@@ -27,7 +27,8 @@ from clipworks.llm.text import Span, mix, prefix_hash, range_hash, slices
 LENGTH = 50
 INNER = 24
 FILTER_BITS = 28
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -98,7 +99,7 @@ def _filter(texts: DataFrame, length: int, inner: int, bits: int) -> np.ndarray:
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for span in slices(batch.column("text")):
+            for span in slices(batch.column("text"), SLICE_BYTES):
                 keys, _, _, text = pieces(span, length, inner)
                 out = []
                 for bucket, part in _dealt(keys, bits):
@@ -137,7 +138,7 @@ def _covered(texts: DataFrame, present: np.ndarray, length: int, inner: int, bit
         known = shared.value
         for batch in batches:
             who = np.stack([batch.column("doc_id").to_numpy(), batch.column("row").to_numpy()], axis=1)
-            for span in slices(batch.column("text")):
+            for span in slices(batch.column("text"), SLICE_BYTES):
                 keys, starts, strings, text = pieces(span, length, inner)
                 at = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 passed = np.flatnonzero(known[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1)
@@ -154,20 +155,28 @@ def _covered(texts: DataFrame, present: np.ndarray, length: int, inner: int, bit
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _groups(batches):
-            parts = []
-            for r in rows:
-                who = np.repeat(np.frombuffer(r["texts"], np.int64).reshape(-1, 2), np.frombuffer(r["counts"], np.int32), axis=0)
+            parts, who, texts = [], [], 0
+            while rows:
+                r = rows.pop()
+                who.append(np.frombuffer(r["texts"], np.int64).reshape(-1, 2))
+                text = np.repeat(np.arange(texts, texts + len(who[-1]), dtype=np.int32), np.frombuffer(r["counts"], np.int32))
+                texts += len(who[-1])
                 strings = np.frombuffer(r["strings"], np.int32).astype(np.int64)
                 sizes = strings + length - 1
                 data = np.frombuffer(pa.decompress(r["data"], r["size"], "zstd"), np.uint8)
                 at = _joined(np.cumsum(sizes) - sizes, strings)
-                parts.append((mix(range_hash(prefix_hash(data), at, at + length)), np.repeat(who, strings, axis=0), _joined(np.frombuffer(r["starts"], np.int32).astype(np.int64), strings)))
-            hashes, who, start = (np.concatenate(x) for x in zip(*parts))
+                start = _joined(np.frombuffer(r["starts"], np.int32).astype(np.int64), strings).astype(np.int32)
+                parts.append((mix(range_hash(prefix_hash(data), at, at + length)), np.repeat(text, strings), start))
+            hashes, text, start = (np.concatenate(x) for x in zip(*parts))
+            parts.clear()
+            ids, numbers = np.concatenate(who).T
             order = np.argsort(hashes, kind="stable")
             at = _runs(hashes[order])
-            first = np.repeat(np.minimum.reduceat(who[order, 0], at[:-1]), np.diff(at))
-            hit = order[who[order, 0] > first]
-            row, start = who[hit, 1], start[hit]
+            del hashes
+            own = ids[text[order]]
+            hit = order[own > np.repeat(np.minimum.reduceat(own, at[:-1]), np.diff(at))]
+            del order, own
+            row, start = numbers[text[hit]], start[hit].astype(np.int64)
             order = np.lexsort((start, row))
             row, start = row[order], start[order]
             if not len(row):
@@ -190,7 +199,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, inner: int = INNER) ->
     id were the largest.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("given"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), text.alias("text"))
+    # Rows are named by their content: the table is read several times, in whatever order.
+    texts = docs.select(F.xxhash64("doc_id", text).alias("row"), F.col("doc_id").cast("long").alias("given"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), text.alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(16, max(2, int(total // BUCKET_BYTES).bit_length()))
     used = texts.select("row", "doc_id", "text")

@@ -92,6 +92,14 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]
         yield bucket, rows
 
 
+def _piece_hashes(row: dict, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of a row of pieces: prefix sums over its data, where each piece begins, and a hash of each whole piece."""
+    sizes = np.frombuffer(row["strings"], np.int32).astype(np.int64) + length - 1
+    sums = prefix_hash(np.frombuffer(pa.decompress(row["data"], row["size"], "zstd"), np.uint8))
+    begin = np.cumsum(sizes) - sizes
+    return sums, begin, mix(range_hash(sums, begin, begin + sizes) + sizes.astype(np.uint64))
+
+
 def _filter(texts: DataFrame, length: int, inner: int, bits: int) -> np.ndarray:
     """Bits of the minimizers that several documents hold."""
     own_bits = FILTER_BITS - bits
@@ -155,35 +163,43 @@ def _covered(texts: DataFrame, present: np.ndarray, length: int, inner: int, bit
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _groups(batches):
-            parts, who, texts = [], [], 0
-            while rows:
-                r = rows.pop()
-                who.append(np.frombuffer(r["texts"], np.int64).reshape(-1, 2))
-                text = np.repeat(np.arange(texts, texts + len(who[-1]), dtype=np.int32), np.frombuffer(r["counts"], np.int32))
-                texts += len(who[-1])
-                strings = np.frombuffer(r["strings"], np.int32).astype(np.int64)
-                sizes = strings + length - 1
-                data = np.frombuffer(pa.decompress(r["data"], r["size"], "zstd"), np.uint8)
-                at = _joined(np.cumsum(sizes) - sizes, strings)
-                start = _joined(np.frombuffer(r["starts"], np.int32).astype(np.int64), strings).astype(np.int32)
-                parts.append((mix(range_hash(prefix_hash(data), at, at + length)), np.repeat(text, strings), start))
-            hashes, text, start = (np.concatenate(x) for x in zip(*parts))
-            parts.clear()
-            ids, numbers = np.concatenate(who).T
+            pairs = [np.frombuffer(r["texts"], np.int64).reshape(-1, 2) for r in rows]
+            before = np.cumsum([0, *map(len, pairs)])
+            ids, numbers = np.concatenate(pairs).T
+            text = np.concatenate([np.repeat(np.arange(k, k + len(p), dtype=np.int32), np.frombuffer(r["counts"], np.int32)) for k, p, r in zip(before, pairs, rows)])
+            start = np.concatenate([np.frombuffer(r["starts"], np.int32) for r in rows]).astype(np.int64)
+            strings = np.concatenate([np.frombuffer(r["strings"], np.int32) for r in rows]).astype(np.int64)
+            whole = np.concatenate([_piece_hashes(r, length)[2] for r in rows])
+            # Of equal pieces only those in the smallest document need a closer look; in all others every byte goes.
+            order = np.argsort(whole, kind="stable")
+            at = _runs(whole[order])
+            least = np.empty(len(order), np.int64)
+            least[order] = np.repeat(np.minimum.reduceat(ids[text[order]], at[:-1]), np.diff(at))
+            later = ids[text] > least
+            look, done = np.flatnonzero(~later), 0
+            parts = []
+            for r in rows:
+                sums, begin, hashes = _piece_hashes(r, length)
+                own = np.flatnonzero(~later[done : done + len(hashes)])
+                done += len(hashes)
+                places = _joined(begin[own], np.frombuffer(r["strings"], np.int32)[own].astype(np.int64))
+                parts.append(mix(range_hash(sums, places, places + length)))
+            hashes = np.concatenate(parts)
+            which = np.repeat(look, strings[look])
+            place = _joined(start[look], strings[look])
             order = np.argsort(hashes, kind="stable")
             at = _runs(hashes[order])
-            del hashes
-            own = ids[text[order]]
-            hit = order[own > np.repeat(np.minimum.reduceat(own, at[:-1]), np.diff(at))]
-            del order, own
-            row, start = numbers[text[hit]], start[hit].astype(np.int64)
-            order = np.lexsort((start, row))
-            row, start = row[order], start[order]
+            own = ids[text[which[order]]]
+            hit = order[own > np.repeat(np.minimum.reduceat(own, at[:-1]), np.diff(at))] if len(order) else order
+            row = np.concatenate([numbers[text[which[hit]]], numbers[text[later]]])
+            low = np.concatenate([place[hit], start[later]])
+            high = np.concatenate([place[hit] + length, (start + strings + length - 1)[later]])
             if not len(row):
                 continue
-            new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (start[1:] > start[:-1] + length)]))
-            last = np.concatenate([new[1:], [len(row)]]) - 1
-            spans = np.stack([start[new], start[last] + length], axis=1).astype(np.int32)
+            order = np.lexsort((low, row))
+            row, low, high = row[order], low[order], high[order]
+            new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (low[1:] > high[:-1])]))
+            spans = np.stack([low[new], np.maximum.reduceat(high, new)], axis=1).astype(np.int32)
             texts = _runs(row[new])
             yield pa.RecordBatch.from_arrays([pa.array(row[new][texts[:-1]]), pa.array([spans[a:b].tobytes() for a, b in zip(texts[:-1], texts[1:])], pa.binary())], ["row", "spans"])
 

@@ -28,7 +28,7 @@ LENGTH = 50
 INNER = 24
 FILTER_BITS = 28
 BUCKET_BYTES = 4 << 20
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -185,15 +185,24 @@ def _covered(texts: DataFrame, present: np.ndarray, length: int, inner: int, bit
                 places = _joined(begin[own], np.frombuffer(r["strings"], np.int32)[own].astype(np.int64))
                 parts.append(mix(range_hash(sums, places, places + length)))
             hashes = np.concatenate(parts)
-            which = np.repeat(look, strings[look])
-            place = _joined(start[look], strings[look])
-            order = np.argsort(hashes, kind="stable")
-            at = _runs(hashes[order])
-            own = ids[text[which[order]]]
-            hit = order[own > np.repeat(np.minimum.reduceat(own, at[:-1]), np.diff(at))] if len(order) else order
-            row = np.concatenate([numbers[text[which[hit]]], numbers[text[later]]])
-            low = np.concatenate([place[hit], start[later]])
-            high = np.concatenate([place[hit] + length, (start + strings + length - 1)[later]])
+            parts.clear()
+            ends = np.cumsum(strings[look])
+            rows_hit, places = [numbers[text[later]]], [start[later]]
+            for share in range(16):  # a sixteenth of the strings at a time, to bound memory
+                at = np.flatnonzero(hashes >> np.uint64(60) == share)
+                if not len(at):
+                    continue
+                at = at[np.argsort(hashes[at], kind="stable")]
+                runs = _runs(hashes[at])
+                piece = np.searchsorted(ends, at, side="right")
+                own = ids[text[look[piece]]]
+                hit = own > np.repeat(np.minimum.reduceat(own, runs[:-1]), np.diff(runs))
+                piece, at = look[piece[hit]], at[hit] - (ends - strings[look])[piece[hit]]
+                rows_hit.append(numbers[text[piece]])
+                places.append(start[piece] + at)
+            row, low = np.concatenate(rows_hit), np.concatenate(places)
+            high = low + length
+            high[: int(later.sum())] += strings[later] - 1
             if not len(row):
                 continue
             order = np.lexsort((low, row))

@@ -27,7 +27,7 @@ from clipworks.llm.text import Span, mix, prefix_hash, range_hash, slices
 LENGTH = 50
 INNER = 24
 FILTER_BITS = 28
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
 SLICE_BYTES = 1 << 20
 
 

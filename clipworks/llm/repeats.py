@@ -79,10 +79,12 @@ def _runs(values: np.ndarray) -> np.ndarray:
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
-    """The rows of each bucket, from batches sorted by bucket."""
+    """The rows of each bucket, from batches sorted by bucket; binary values stay in the batch's memory."""
     bucket, rows = None, []
     for batch in batches:
-        for row in batch.to_pylist():
+        columns = [c.to_pylist() if pa.types.is_integer(c.type) else [v.as_buffer() for v in c] for c in batch.columns]
+        for values in zip(*columns):
+            row = dict(zip(batch.schema.names, values))
             if row["bucket"] != bucket and rows:
                 yield bucket, rows
                 rows = []

@@ -51,7 +51,7 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 def _power(kind: str, size: int) -> np.ndarray:
     if len(_powers[kind]) < size:
         base = _BASE if kind == "up" else _INVERSE
-        grown = np.full(max(size, SLICE_BYTES + 4096), base, np.uint64)
+        grown = np.full(size + size // 8, base, np.uint64)
         grown[0] = 1
         _powers[kind] = np.multiply.accumulate(grown)
     return _powers[kind][:size]

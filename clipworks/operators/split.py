@@ -28,11 +28,12 @@ def _key_match(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
-def _largest_remainder(counts: DataFrame, count_col: str, total: Column, share_num: int, share_den: int, strata: list[str], out: str) -> DataFrame:
+def _largest_remainder(counts: DataFrame, count_col: str, total: Column, share_num: int, share_den: int, strata: list[str], out: str, singles_last: bool = True) -> DataFrame:
     """Add quota column ``out``: floor(c * n_sel / N) plus one leftover unit for the strata with the largest remainders.
 
-    ``n_sel = ceil(N * share_num / share_den)`` and the quotas always add up to it: strata with two or
-    more rows take leftover units first, those with a single row only when units remain.  Arithmetic is in DECIMAL(38,0) so products of large counts cannot overflow.
+    ``n_sel = ceil(N * share_num / share_den)`` and the quotas always add up to it.  With ``singles_last``
+    strata with two or more rows take leftover units first, those with a single row only when units remain.
+    Arithmetic is in DECIMAL(38,0) so products of large counts cannot overflow.
     ``counts`` is the small per-stratum table, so its unpartitioned windows are cheap.
     """
     all_rows = Window.partitionBy()
@@ -44,19 +45,25 @@ def _largest_remainder(counts: DataFrame, count_col: str, total: Column, share_n
         "_r", F.expr(f"pmod(CAST({count_col} AS DECIMAL(38,0)) * _sel, _n)")
     )
     step = step.withColumn("_left", F.col("_sel") - F.sum("_q").over(all_rows))
-    order = [F.desc(F.least(F.col(count_col), F.lit(2))), F.desc("_r")] + [F.asc_nulls_first(s) for s in strata]
+    order = [F.desc("_r")] + [F.asc_nulls_first(s) for s in strata]
+    if singles_last:
+        order = [F.desc(F.least(F.col(count_col), F.lit(2)))] + order
     step = step.withColumn("_rk", F.row_number().over(Window.partitionBy().orderBy(*order)))
     extra = F.when(F.col("_rk") <= F.col("_left"), 1).otherwise(0)
     return step.withColumn(out, (F.col("_q") + extra).cast("bigint")).drop("_n", "_sel", "_q", "_r", "_left", "_rk")
 
 
 def stratum_quotas(
-    rows: DataFrame, strata: list[str], first_share: tuple[int, int] = (3, 10), second_share: tuple[int, int] = (1, 3)
+    rows: DataFrame,
+    strata: list[str],
+    first_share: tuple[int, int] = (3, 10),
+    second_share: tuple[int, int] = (1, 3),
+    singles_last: bool = True,
 ) -> DataFrame:
     """Per stratum: rows ``c``, rows held out (``q_out``, ~30 %) and, of those, rows of the last split (``q_last``)."""
     counts = rows.groupBy(*strata).agg(F.count(F.lit(1)).alias("c"))
-    step1 = _largest_remainder(counts, "c", None, first_share[0], first_share[1], strata, "q_out")
-    return _largest_remainder(step1, "q_out", None, second_share[0], second_share[1], strata, "q_last")
+    step1 = _largest_remainder(counts, "c", None, first_share[0], first_share[1], strata, "q_out", singles_last)
+    return _largest_remainder(step1, "q_out", None, second_share[0], second_share[1], strata, "q_last", singles_last)
 
 
 def stratified_split(
@@ -68,6 +75,7 @@ def stratified_split(
     first_share: tuple[int, int] = (3, 10),
     second_share: tuple[int, int] = (1, 3),
     names: tuple[str, str, str] = SPLITS,
+    singles_last: bool = True,
 ) -> DataFrame:
     """Label every row ``train`` / ``validation`` / ``test`` with exact per-stratum quotas.
 
@@ -89,7 +97,7 @@ def stratified_split(
             F.lit(0),
         ),
     )
-    quotas = stratum_quotas(rows, strata, first_share, second_share)
+    quotas = stratum_quotas(rows, strata, first_share, second_share, singles_last)
     offsets = offsets.join(quotas, _key_match(offsets, quotas, strata), "inner").select(
         *[offsets[s] for s in strata], "_b", "_off", "q_out", "q_last"
     )

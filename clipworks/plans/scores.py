@@ -18,13 +18,17 @@ from clipworks.sources.sinks import EmptyResultError, write_table, write_text
 
 
 class ScoreInputs:
-    """Current predictions, truth and model pairs of one data folder."""
+    """Current predictions, truth and model pairs of one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``scores`` and ``truths`` (``clip_id, y_true``) replace the folder's stored scores and its metadata's classes.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, scores: DataFrame | None = None, truths: DataFrame | None = None):
         c = Corpus(spark, data_dir)
         self.corpus = c
-        self.preds = ops.predictions(c.clip_scores, c.target_classes)
-        self.truths = ops.truth(corpus_ops.target_rows(c.clip_meta, c.target_classes))
+        self.scores = c.clip_scores if scores is None else scores
+        self.preds = ops.predictions(self.scores, c.target_classes)
+        self.truths = ops.truth(corpus_ops.target_rows(c.clip_meta, c.target_classes)) if truths is None else truths
 
     def pairs(self) -> DataFrame:
         return ops.paired_predictions(self.preds)
@@ -246,17 +250,16 @@ FROM pairs JOIN tru USING (clip_id) GROUP BY y_true
 """
 
 
-def evaluate_stored_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Evaluation job of a scored split: per-model accuracy, with the full report written beside it.
+def evaluate(s: ScoreInputs, output_dir: str | None = None) -> DataFrame:
+    """Per-model accuracy of a set of scores, with the full report written beside it.
 
     With ``output_dir`` it writes (as new tables) the per-class table, the
     classification report, the confusion matrix, the recommendation, the failures list and a
     plain-text view, and fails before writing when no clip has both truth and a score.
     """
-    s = ScoreInputs(spark, data_dir)
     accuracy = cut_lineage(s.accuracy())
     if accuracy.where(F.col("n") > 0).isEmpty():
-        raise EmptyResultError("evaluate_stored_scores: no clip has both truth and a score")
+        raise EmptyResultError("evaluation: no clip has both truth and a score")
     if output_dir is None:
         return accuracy
     base = output_dir.rstrip("/")
@@ -266,9 +269,14 @@ def evaluate_stored_scores(spark: SparkSession, data_dir: str, output_dir: str |
     write_table(confusion, f"{base}/confusion_matrix")
     write_table(ops.classification_report(confusion), f"{base}/classification_report")
     write_table(ops.model_recommendation(accuracy), f"{base}/model_recommendation")
-    write_table(ops.score_failures(s.corpus.clip_scores, s.truths), f"{base}/failures")
+    write_table(ops.score_failures(s.scores, s.truths), f"{base}/failures")
     write_text(ops.report_lines(accuracy), f"{base}/report_text")
     return accuracy
 
 
+def evaluate_stored_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Evaluation job of the stored scores: see :func:`evaluate`."""
+    return evaluate(ScoreInputs(spark, data_dir), output_dir)
+
+
 EVALUATE_STORED_SCORES_SQL = MODEL_ACCURACY_SQL

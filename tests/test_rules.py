@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clipworks.functions import signal as S
 from clipworks.operators import corpus, quality, scoring, split
+from clipworks.operators import embeddings as embedding_ops
 from clipworks.plans import cleaning, embeddings, models, packets, scores, splits
 from clipworks.plans import corpus as corpus_jobs
 from clipworks.schemas import CLIP_META
@@ -233,6 +234,47 @@ def test_saved_forest_scores_like_the_fitted_one(spark, data_dir, out_dir):
         assert r["pred"] == fitted[k]["pred"] and r["probs"] == fitted[k]["probs"]
 
 
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
+def test_model_inputs_follow_the_quotas(spark, request, which):
+    inputs = models.ModelInputs(spark, request.getfixturevalue(which))
+    rows = inputs.rows.collect()
+    names = [r["clip_id"] for r in rows]
+    assert rows and len(names) == len(set(names))
+    assert {r["features"].size for r in rows} == {inputs.n_features}
+    held_out = -(-3 * len(rows) // 10)
+    test = -(-held_out // 3)
+    splits_of = [r["split"] for r in rows]
+    assert (splits_of.count("validation"), splits_of.count("test")) == (held_out - test, test)
+
+
+def test_clips_that_failed_a_check_are_not_learned_from(spark):
+    rows = spark.createDataFrame(
+        [("a", "siren", 2), ("a", "dog_bark", None), ("a", "dog_bark", 4), ("b", "siren", 1), ("c", "siren", 1), ("d", "siren", 1), ("e", "siren", 1)],
+        "slice_file_name string, class string, fold int",
+    )
+    pooled = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), ("x",)], "clip_id string")
+    validation = spark.createDataFrame([("b", False), ("c", True), ("d", True)], "clip_id string, valid boolean")
+    quality = spark.createDataFrame([("c", False), ("d", True)], "clip_id string, quality_ok boolean")
+    got = {tuple(r) for r in embedding_ops.labelled_clips(rows, pooled, validation, quality).collect()}
+    assert got == {("a", "dog_bark", 4), ("d", "siren", 1)}
+
+
+def test_fitted_models_are_evaluated_on_their_own_scores(spark, data_dir, out_dir):
+    report = {r["model"]: r for r in models.evaluate_fitted_models(spark, data_dir, "validation", output_dir=out_dir).collect()}
+    assert set(report) == {"forest", "network"}
+    labels = [r["class"] for r in spark.read.parquet(f"{data_dir}/target_classes.parquet").orderBy("class").collect()]
+    truth = {r["clip_id"]: r["class"] for r in models.ModelInputs(spark, data_dir).split("validation").collect()}
+    counted = {}
+    for r in spark.read.parquet(f"{out_dir}/clip_scores").collect():
+        key = (r["model"], truth[r["clip_id"]], labels[r["probs"].index(max(r["probs"]))])
+        counted[key] = counted.get(key, 0) + 1
+    cells = spark.read.parquet(f"{out_dir}/confusion_matrix").collect()
+    assert {(r["model"], r["y_true"], r["y_pred"]): r["n"] for r in cells if r["n"]} == counted
+    for name, r in report.items():
+        right = sum(n for (model, true, pred), n in counted.items() if model == name and true == pred)
+        assert (r["n"], r["correct"], r["failed"]) == (len(truth), right, 0)
+
+
 def test_writing_jobs_store_what_they_return(spark, data_dir, out_dir):
     stored = corpus_jobs.filter_target_clips(spark, data_dir, output_dir=out_dir)
     assert stored.count() == corpus_jobs.filter_target_clips(spark, data_dir).count()

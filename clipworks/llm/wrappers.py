@@ -26,7 +26,9 @@ ASIDE_TAGS = frozenset("nav aside footer form button select menu dialog iframe n
 #: Words in class, id or role that name such elements.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer form menu nav navbar navigation newsletter notice notices popup promo related reply replies share sidebar social sponsored subscribe toolbar widget".split())
 #: Elements whose content is not text.
-SILENT_TAGS = frozenset("script style head title template svg textarea math object".split())
+SILENT_TAGS = frozenset("script style title template svg textarea math object".split())
+#: Those whose content is no markup either: it ends at the element's own end tag, whatever stands before.
+RAW_TAGS = frozenset("script style title textarea".split())
 CONTENT_TAGS = frozenset(["article", "main"])
 BLOCK_TAGS = frozenset("address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html iframe legend li main menu nav noscript ol p pre section select summary table tbody td tfoot th thead tr ul".split())
 CONTAINERS = frozenset("article body center details div fieldset figure header html main section table tbody td tr".split())
@@ -38,6 +40,7 @@ TEMPLATE_PAGES = 5
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|([^<]+|<)", re.S)
 _ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW_TAGS}
 _SPACE = re.compile(r"[ \t\n\r\f\v\xa0]+")
 
 
@@ -89,13 +92,28 @@ def _label(tag: str, attributes: str, in_content: bool) -> str:
     return f"{tag}!" if tag in ASIDE_TAGS or named and tag not in ("html", "body", *CONTENT_TAGS) or tag == "header" and not in_content else tag
 
 
+def _tokens(page: str) -> Iterator[re.Match[str]]:
+    """Tags, comments and texts of a page, without the content of raw elements."""
+    at = 0
+    while at < len(page):
+        for token in _TOKEN.finditer(page, at):
+            yield token
+            closing, tag, attributes, _ = token.groups()
+            if tag and not closing and tag.lower() in RAW_TAGS and not attributes.endswith("/"):
+                end = _RAW_END[tag.lower()].search(page, token.end())
+                at = end.start() if end else len(page)
+                break
+        else:
+            return
+
+
 def parse(page: str) -> tuple[str, list[tuple[int, str]]]:
     """The page's tree and its text blocks, each with the number of its node."""
     root = Node("html")
     stack: list[tuple[str, Node]] = [("html", root)]
     blocks: list[tuple[Node, str]] = []
     text: list[str] = []
-    silent, depth = "", 0
+    silent = ""
 
     def flush() -> None:
         if text:
@@ -104,7 +122,7 @@ def parse(page: str) -> tuple[str, list[tuple[int, str]]]:
                 blocks.append((stack[-1][1], joined))
             text.clear()
 
-    for token in _TOKEN.finditer(page):
+    for token in _tokens(page):
         closing, tag, attributes, chars = token.groups()
         if silent:
             if tag and tag.lower() == silent and closing:

@@ -26,10 +26,11 @@ ASIDE_TAGS = frozenset("nav aside footer form button select menu dialog iframe n
 #: Words in class, id or role that name such elements.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer form menu nav navbar navigation newsletter notice notices popup promo related reply replies share sidebar social sponsored subscribe toolbar widget".split())
 #: Elements whose content is not text.
-SILENT_TAGS = frozenset("script style title template svg textarea math object".split())
+SILENT_TAGS = frozenset("script style title template svg textarea annotation annotation-xml object".split())
 #: Those whose content is no markup either: it ends at the element's own end tag, whatever stands before.
 RAW_TAGS = frozenset("script style title textarea".split())
 CONTENT_TAGS = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = frozenset("address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html iframe legend li main menu nav noscript ol p pre section select summary table tbody td tfoot th thead tr ul".split())
 CONTAINERS = frozenset("article body center details div fieldset figure header html main section table tbody td tr".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -39,14 +40,17 @@ CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "
 TEMPLATE_PAGES = 5
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|([^<]+|<)", re.S)
-_ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW_TAGS}
 _SPACE = re.compile(r"[ \t\n\r\f\v\xa0]+")
 
 
 @dataclass
 class Node:
-    """An element of a page tree; ``label`` is its tag, marked with ``!`` if its role is not main text."""
+    """An element of a page tree; ``label`` is its tag, marked with ``!`` if its role is not main text.
+
+    The mark is ``?`` if only one word of a longer name says so: such an element may still be the frame around the main text.
+    """
 
     label: str
     children: list[Node] = field(default_factory=list)
@@ -88,8 +92,19 @@ def read_tree(spelled: str) -> Node:
 
 
 def _label(tag: str, attributes: str, in_content: bool) -> str:
-    named = any(w in ASIDE_NAMES for found in _ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())) if attributes else False
-    return f"{tag}!" if tag in ASIDE_TAGS or named and tag not in ("html", "body", *CONTENT_TAGS) or tag == "header" and not in_content else tag
+    if tag in ASIDE_TAGS or tag == "header" and not in_content:
+        return f"{tag}!"
+    if not attributes or tag in ("html", "body", *CONTENT_TAGS):
+        return tag
+    partly = False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        # The id of a heading is made of its words and says nothing about its role.
+        if name.lower() in ("class", "role") or name.lower() == "id" and tag not in HEADINGS:
+            value = "".join(values).lower()
+            if not ASIDE_NAMES.isdisjoint(value.split()):
+                return f"{tag}!"
+            partly = partly or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", value))
+    return f"{tag}?" if partly and not in_content else tag
 
 
 def _tokens(page: str) -> Iterator[re.Match[str]]:
@@ -194,12 +209,19 @@ def content_nodes(tree: Node, varying: dict[int, int], template: set[int]) -> li
     weight: dict[int, int] = {}
 
     def weigh(node: Node) -> int:
-        own = 0 if node.label.endswith("!") else varying.get(node.number, 0) + sum(map(weigh, node.children))
-        weight[node.number] = own
-        return own
+        weight[node.number] = 0 if node.label.endswith("!") else varying.get(node.number, 0) + sum(map(weigh, node.children))
+        return 0 if node.label.endswith("?") else weight[node.number]
+
+    def contents(node: Node, barred: str) -> Iterator[Node]:
+        if not node.label.endswith(tuple(barred)):
+            if node.label in CONTENT_TAGS and weight[node.number]:
+                yield node
+            for child in node.children:
+                yield from contents(child, barred)
 
     weigh(tree)
-    named = [n for n in tree.nodes() if n.label in CONTENT_TAGS and weight.get(n.number, 0)]
+    # An article in a frame named like "with-sidebar" counts if there is no other and it outweighs all text outside such frames.
+    named = list(contents(tree, "!?")) or [n for n in contents(tree, "!") if n.label == "main" or weight[n.number] > weight[tree.number]]
     if named:
         top = max(named, key=lambda n: weight[n.number])
     else:
@@ -209,7 +231,7 @@ def content_nodes(tree: Node, varying: dict[int, int], template: set[int]) -> li
     kept: list[int] = []
 
     def keep(node: Node) -> None:
-        if not node.label.endswith("!"):
+        if not node.label.endswith(("!", "?")):
             if named or node.number not in template:
                 kept.append(node.number)
             for child in node.children:

@@ -1,7 +1,7 @@
 """Main text of web pages by wrappers learned from pages of the same host.
 
 Each page becomes a small tree of its block elements, in which repeated siblings are one node (a list of paragraphs is
-one slot).  Pages of a host are aligned with the host's most common tree by simple tree matching.  Over all pages of the host, a
+one slot).  Pages of a host are aligned with the host's most common tree by simple tree matching.  Over all different pages of the host, a
 node with one and the same text is template, a node with varying text is a slot; the element that holds most of the varying text is the
 host's content, and what lies in it is each page's main text, without elements whose role is menu, advert, form, comment and the like.
 
@@ -10,6 +10,7 @@ Pages are parsed once.  Trees are few: only distinct trees of a host are aligned
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -36,7 +37,7 @@ CONTAINERS = frozenset("article body center details div fieldset figure header h
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: A start tag ends an open element of these kinds.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
-#: Nodes of a host are template by their text from so many pages on.
+#: Nodes of a host are template by their text from so many different pages on.
 TEMPLATE_PAGES = 5
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|([^<]+|<)", re.S)
@@ -122,8 +123,11 @@ def _tokens(page: str) -> Iterator[re.Match[str]]:
             return
 
 
-def parse(page: str) -> tuple[str, list[tuple[int, str]]]:
-    """The page's tree and its text blocks, each with the number of its node."""
+def parse(page: str) -> tuple[str, list[tuple[int, str]], int]:
+    """The page's tree, its text blocks, each with the number of its node, and a hash of the texts outside asides.
+
+    Copies of a page have the same hash, whatever adverts and menus stand around them.
+    """
     root = Node("html")
     stack: list[tuple[str, Node]] = [("html", root)]
     blocks: list[tuple[Node, str]] = []
@@ -173,7 +177,10 @@ def parse(page: str) -> tuple[str, list[tuple[int, str]]]:
     flush()
     for k, node in enumerate(root.nodes()):
         node.number = k
-    return root.spelled(), [(node.number, words) for node, words in blocks]
+    aside = {n.number for node in root.nodes() if node.label.endswith("!") for n in node.nodes()}
+    shown = "\n".join(words for node, words in blocks if node.number not in aside)
+    content = hashlib.blake2b(shown.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return root.spelled(), [(node.number, words) for node, words in blocks], int.from_bytes(content, "little", signed=True)
 
 
 def match_trees(a: Node, b: Node) -> dict[int, int]:
@@ -247,8 +254,8 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, len(whole), 500):
             batch = whole.slice(at, 500)
             found = [parse(page or "") for page in batch.column("html").to_pylist()]
-            blocks = pa.array([[{"node": n, "text": t} for n, t in own] for _, own in found], kind)
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array([tree for tree, _ in found]), blocks], ["page_id", "url", "host", "tree", "blocks"])
+            blocks = pa.array([[{"node": n, "text": t} for n, t in own] for _, own, _ in found], kind)
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array([tree for tree, _, _ in found]), pa.array([content for _, _, content in found], pa.int64()), blocks], ["page_id", "url", "host", "tree", "content", "blocks"])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,21 +287,22 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Blocks stand in page order, one a line, with white space collapsed and character references decoded.  A page without main text
     (null, empty, or all template) has an empty text.  Pages without a usable url form a host of their own.  A host with fewer than
-    five pages has no template texts, only roles.
+    five different pages has no template texts, only roles.
     """
     host = F.coalesce(F.regexp_extract(F.lower(F.col("url").cast("string")), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
-    parsed = stored(pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"), F.col("html").cast("string").alias("html")).mapInArrow(_parsed, "page_id long, url string, host string, tree string, blocks array<struct<node: int, text: string>>"), "page-blocks")
+    parsed = stored(pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"), F.col("html").cast("string").alias("html")).mapInArrow(_parsed, "page_id long, url string, host string, tree string, content long, blocks array<struct<node: int, text: string>>"), "page-blocks")
     trees = parsed.groupBy("host", "tree").count()
     common = trees.groupBy("host").agg(F.max_by("tree", F.struct("count", "tree")).alias("common"))
     aligned = stored(trees.join(common, "host").mapInArrow(_aligned, "host string, tree string, matches array<int>"), "page-trees")
-    texts = parsed.select("host", "tree", F.explode("blocks").alias("block")).select("host", "tree", "block.node", F.xxhash64("block.text").alias("text"), F.length("block.text").alias("chars"))
-    used = texts.groupBy("host", "tree", "node").agg(F.min("text").alias("low"), F.max("text").alias("high"), F.sum("chars").alias("chars"), F.count("*").alias("times"))
+    texts = parsed.select("host", "tree", "content", F.explode("blocks").alias("block")).select("host", "tree", "content", "block.node", F.xxhash64("block.text").alias("text"), F.length("block.text").alias("chars"))
+    # A sketch of so few different pages counts exactly, and it stays small however many pages a host has.
+    used = texts.groupBy("host", "tree", "node").agg(F.min("text").alias("low"), F.max("text").alias("high"), F.sum("chars").alias("chars"), F.hll_sketch_agg("content", 8).alias("pages"))
     slots = (
         used.join(aligned, ["host", "tree"])
         .withColumn("node", F.get("matches", F.col("node")))
         .where("node >= 0")
         .groupBy("host", "node")
-        .agg(((F.min("low") == F.max("high")) & (F.sum("times") >= TEMPLATE_PAGES)).alias("fixed"), F.sum("chars").alias("chars"))
+        .agg(((F.min("low") == F.max("high")) & (F.hll_sketch_estimate(F.hll_union_agg("pages")) >= TEMPLATE_PAGES)).alias("fixed"), F.sum("chars").alias("chars"))
         .groupBy("host")
         .agg(F.collect_list(F.struct("node", "fixed", "chars")).alias("slots"))
     )

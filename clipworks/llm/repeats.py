@@ -9,7 +9,8 @@ smallest inner hash (the minimizer), so comparing only strings with the same min
 3. the covered ranges return to their documents.
 
 The filter (``FILTER_BITS``) only saves traffic: bits set by chance cost time, never results.  The number of buckets grows with the bytes of
-the table, so a task holds a bounded share of the strings.
+the table.  A minimizer found all over the table would still fill one bucket, so its strings are dealt out by their own hash, and of equal
+strings in a slice of texts only those of the smallest document are sent: the others are covered already.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ INNER = 24
 FILTER_BITS = 28
 BUCKET_BYTES = 2 << 20
 SLICE_BYTES = 1 << 20
+#: A minimizer with so many pieces (about a hundred bytes each) is frequent.
+FREQUENT = 1 << 14
+#: What a row dealt to a bucket holds.
+PIECES, STRINGS, SPANS = range(3)
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -102,8 +107,19 @@ def _piece_hashes(row: dict, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return sums, begin, mix(range_hash(sums, begin, begin + sizes) + sizes.astype(np.uint64))
 
 
-def _filter(texts: DataFrame, length: int, inner: int, bits: int) -> np.ndarray:
-    """Bits of the minimizers that several documents hold."""
+def _times(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """How often each key occurs, told where it stands with its smallest and its largest id; 0 elsewhere."""
+    times = np.zeros(len(keys), np.int64)
+    if len(keys):
+        order = np.lexsort((ids, keys))
+        at = _runs(keys[order])
+        times[order[at[1:] - 1]] = 1
+        times[order[at[:-1]]] += np.diff(at) - 1
+    return times
+
+
+def _filter(texts: DataFrame, length: int, inner: int, bits: int, frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bits of the minimizers that several documents hold, and the sorted places of the frequent ones among these bits."""
     own_bits = FILTER_BITS - bits
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,13 +127,15 @@ def _filter(texts: DataFrame, length: int, inner: int, bits: int) -> np.ndarray:
             ids = batch.column("doc_id").to_numpy()
             for span in slices(batch.column("text"), SLICE_BYTES):
                 keys, _, _, text = pieces(span, length, inner)
+                times = _times(keys, ids[span.first + text])
+                keys, text, times = keys[times > 0], text[times > 0], np.minimum(times[times > 0], 0xFFFF).astype(np.uint16)
                 out = []
                 for bucket, part in _dealt(keys, bits):
                     at = _runs(text[part])
                     tails = (keys[part] << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
-                    out.append((bucket, ids[span.first + text[part][at[:-1]]].tobytes(), np.diff(at).astype(np.int32).tobytes(), tails.tobytes()))
-                columns = zip(*out) if out else ([], [], [], [])
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], ["bucket", "ids", "counts", "keys"])
+                    out.append((bucket, ids[span.first + text[part][at[:-1]]].tobytes(), np.diff(at).astype(np.int32).tobytes(), tails.tobytes(), times[part].tobytes()))
+                columns = zip(*out) if out else [[]] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()))], ["bucket", "ids", "counts", "keys", "times"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in _groups(batches):
@@ -126,99 +144,161 @@ def _filter(texts: DataFrame, length: int, inner: int, bits: int) -> np.ndarray:
             order = np.argsort(keys, kind="stable")
             keys, ids = keys[order], ids[order]
             at = _runs(keys)[:-1]
+            times = np.add.reduceat(np.concatenate([np.frombuffer(r["times"], np.uint16) for r in rows])[order], at, dtype=np.int64)
             several = np.minimum.reduceat(ids, at) < np.maximum.reduceat(ids, at)
             present = np.zeros(1 << own_bits, bool)
             present[keys[at[several]] >> np.uint32(32 - own_bits)] = True
-            yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([np.packbits(present).tobytes()])], ["bucket", "present"])
+            often = np.unique(keys[at[several & (times >= frequent)]] >> np.uint32(32 - own_bits))
+            yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([np.packbits(present).tobytes()]), pa.array([often.tobytes()])], ["bucket", "present", "often"])
 
-    dealt = texts.mapInArrow(hashes, "bucket int, ids binary, counts binary, keys binary")
-    found = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(shared, "bucket int, present binary")
+    dealt = texts.mapInArrow(hashes, "bucket int, ids binary, counts binary, keys binary, times binary")
+    found = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(shared, "bucket int, present binary, often binary")
     whole = np.zeros((1 << bits, (1 << own_bits) // 8), np.uint8)
+    often = [np.array([1 << FILTER_BITS])]  # beyond all places, so that a search always ends at one
     for r in found.toLocalIterator():
         whole[r["bucket"]] = np.frombuffer(r["present"], np.uint8)
-    return whole.ravel()
-
-
-def _covered(texts: DataFrame, present: np.ndarray, length: int, inner: int, bits: int) -> DataFrame:
-    """``row, spans``: ranges of each text that strings of smaller documents cover (pairs of 32-bit integers)."""
-    shared = texts.sparkSession.sparkContext.broadcast(present)
-    names = ["bucket", "texts", "counts", "starts", "strings", "size", "data"]
+        often.append(np.frombuffer(r["often"], np.uint32).astype(np.int64) + (r["bucket"] << own_bits))
+    return whole.ravel(), np.sort(np.concatenate(often))
+
+
+def _merged(row: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of each row in order, those that touch as one."""
+    order = np.lexsort((low, row))
+    row, low, high = row[order], low[order], high[order]
+    new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (low[1:] > high[:-1])]))
+    return row[new], low[new], np.maximum.reduceat(high, new)
+
+
+def _later(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which strings also start in a document with a smaller id."""
+    order = np.argsort(hashes, kind="stable")
+    at = _runs(hashes[order])
+    later = np.empty(len(order), bool)
+    later[order] = ids[order] > np.repeat(np.minimum.reduceat(ids[order], at[:-1]), np.diff(at))
+    return later
+
+
+def _dealt_strings(span: Span, who: np.ndarray, starts: np.ndarray, strings: np.ndarray, text: np.ndarray, length: int, bits: int) -> list[tuple]:
+    """Rows for the strings of frequent minimizers: ranges covered within the span, and the other strings by their hash."""
+    places, text = _joined(starts, strings), np.repeat(text, strings)
+    hashes = mix(range_hash(prefix_hash(span.data), places, places + length))
+    local = places - span.offsets[text]
+    later = _later(hashes, who[span.first + text, 0])
+    out = []
+    if later.any():
+        row, low, high = _merged(who[span.first + text[later], 1], local[later], local[later] + length)
+        out.append((int(row[0]) & ((1 << bits) - 1), SPANS, row.tobytes(), b"", low.astype(np.int32).tobytes(), high.astype(np.int32).tobytes(), 0, b""))
+    left = np.flatnonzero(~later)
+    for bucket, part in _dealt(hashes[left], bits):
+        part = left[part]
+        runs = _runs(text[part])
+        out.append((bucket, STRINGS, who[span.first + text[part][runs[:-1]]].tobytes(), np.diff(runs).astype(np.int32).tobytes(), local[part].astype(np.int32).tobytes(), b"", 0, hashes[part].tobytes()))
+    return out
+
+
+def _covered_strings(rows: list[dict], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end of the strings that smaller documents hold, from rows of strings."""
+    ids, numbers = np.concatenate([np.repeat(np.frombuffer(r["texts"], np.int64).reshape(-1, 2), np.frombuffer(r["counts"], np.int32), axis=0) for r in rows]).T
+    start = np.concatenate([np.frombuffer(r["starts"], np.int32) for r in rows]).astype(np.int64)
+    later = _later(np.concatenate([np.frombuffer(r["data"], np.uint64) for r in rows]), ids)
+    return numbers[later], start[later], start[later] + length
+
+
+def _covered_pieces(rows: list[dict], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end of the strings that smaller documents hold, from rows of pieces."""
+    pairs = [np.frombuffer(r["texts"], np.int64).reshape(-1, 2) for r in rows]
+    before = np.cumsum([0, *map(len, pairs)])
+    ids, numbers = np.concatenate(pairs).T
+    text = np.concatenate([np.repeat(np.arange(k, k + len(p), dtype=np.int32), np.frombuffer(r["counts"], np.int32)) for k, p, r in zip(before, pairs, rows)])
+    start = np.concatenate([np.frombuffer(r["starts"], np.int32) for r in rows]).astype(np.int64)
+    strings = np.concatenate([np.frombuffer(r["strings"], np.int32) for r in rows]).astype(np.int64)
+    whole = np.concatenate([_piece_hashes(r, length)[2] for r in rows])
+    # Of equal pieces only those in the smallest document need a closer look; in all others every byte goes.
+    order = np.argsort(whole, kind="stable")
+    at = _runs(whole[order])
+    least = np.empty(len(order), np.int64)
+    least[order] = np.repeat(np.minimum.reduceat(ids[text[order]], at[:-1]), np.diff(at))
+    later = ids[text] > least
+    look, done = np.flatnonzero(~later), 0
+    parts = []
+    for r in rows:
+        sums, begin, hashes = _piece_hashes(r, length)
+        own = np.flatnonzero(~later[done : done + len(hashes)])
+        done += len(hashes)
+        places = _joined(begin[own], np.frombuffer(r["strings"], np.int32)[own].astype(np.int64))
+        parts.append(mix(range_hash(sums, places, places + length)))
+    hashes = np.concatenate(parts)
+    parts.clear()
+    ends = np.cumsum(strings[look])
+    rows_hit, places = [numbers[text[later]]], [start[later]]
+    for share in range(16):  # a sixteenth of the strings at a time, to bound memory
+        at = np.flatnonzero(hashes >> np.uint64(60) == share)
+        if not len(at):
+            continue
+        at = at[np.argsort(hashes[at], kind="stable")]
+        runs = _runs(hashes[at])
+        piece = np.searchsorted(ends, at, side="right")
+        own = ids[text[look[piece]]]
+        hit = own > np.repeat(np.minimum.reduceat(own, runs[:-1]), np.diff(runs))
+        piece, at = look[piece[hit]], at[hit] - (ends - strings[look])[piece[hit]]
+        rows_hit.append(numbers[text[piece]])
+        places.append(start[piece] + at)
+    row, low = np.concatenate(rows_hit), np.concatenate(places)
+    high = low + length
+    high[: int(later.sum())] += strings[later] - 1
+    return row, low, high
+
+
+def _deal(texts: DataFrame, present: np.ndarray, often: np.ndarray, length: int, inner: int, bits: int) -> DataFrame:
+    """The pieces and strings to compare, each row for one bucket."""
+    shared = texts.sparkSession.sparkContext.broadcast((present, often))
+    names = ["bucket", "kind", "texts", "counts", "starts", "strings", "size", "data"]
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known, often = shared.value
         for batch in batches:
             who = np.stack([batch.column("doc_id").to_numpy(), batch.column("row").to_numpy()], axis=1)
             for span in slices(batch.column("text"), SLICE_BYTES):
                 keys, starts, strings, text = pieces(span, length, inner)
                 at = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 passed = np.flatnonzero(known[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1)
-                out = []
+                frequent = often[np.searchsorted(often, at[passed])] == at[passed]
+                hot, passed = passed[frequent], passed[~frequent]
+                out = _dealt_strings(span, who, starts[hot], strings[hot], text[hot], length, bits) if len(hot) else []
                 for bucket, part in _dealt(keys[passed], bits):
                     part = passed[part]
                     runs = _runs(text[part])
                     data = span.data[_joined(starts[part], strings[part] + length - 1)].tobytes()
                     local = (starts[part] - span.offsets[text[part]]).astype(np.int32)
-                    out.append((bucket, who[span.first + text[part][runs[:-1]]].tobytes(), np.diff(runs).astype(np.int32).tobytes(), local.tobytes(), strings[part].astype(np.int32).tobytes(), len(data), pa.compress(data, "zstd", asbytes=True)))
-                columns = zip(*out) if out else [[]] * 7
-                kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary())
+                    out.append((bucket, PIECES, who[span.first + text[part][runs[:-1]]].tobytes(), np.diff(runs).astype(np.int32).tobytes(), local.tobytes(), strings[part].astype(np.int32).tobytes(), len(data), pa.compress(data, "zstd", asbytes=True)))
+                columns = zip(*out) if out else [[]] * 8
+                kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
+    return texts.mapInArrow(contexts, "bucket int, kind int, texts binary, counts binary, starts binary, strings binary, size long, data binary")
+
+
+def _covered(dealt: DataFrame, length: int) -> DataFrame:
+    """``row, spans``: ranges of each text that strings of smaller documents cover (pairs of 32-bit integers)."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _groups(batches):
-            pairs = [np.frombuffer(r["texts"], np.int64).reshape(-1, 2) for r in rows]
-            before = np.cumsum([0, *map(len, pairs)])
-            ids, numbers = np.concatenate(pairs).T
-            text = np.concatenate([np.repeat(np.arange(k, k + len(p), dtype=np.int32), np.frombuffer(r["counts"], np.int32)) for k, p, r in zip(before, pairs, rows)])
-            start = np.concatenate([np.frombuffer(r["starts"], np.int32) for r in rows]).astype(np.int64)
-            strings = np.concatenate([np.frombuffer(r["strings"], np.int32) for r in rows]).astype(np.int64)
-            whole = np.concatenate([_piece_hashes(r, length)[2] for r in rows])
-            # Of equal pieces only those in the smallest document need a closer look; in all others every byte goes.
-            order = np.argsort(whole, kind="stable")
-            at = _runs(whole[order])
-            least = np.empty(len(order), np.int64)
-            least[order] = np.repeat(np.minimum.reduceat(ids[text[order]], at[:-1]), np.diff(at))
-            later = ids[text] > least
-            look, done = np.flatnonzero(~later), 0
-            parts = []
-            for r in rows:
-                sums, begin, hashes = _piece_hashes(r, length)
-                own = np.flatnonzero(~later[done : done + len(hashes)])
-                done += len(hashes)
-                places = _joined(begin[own], np.frombuffer(r["strings"], np.int32)[own].astype(np.int64))
-                parts.append(mix(range_hash(sums, places, places + length)))
-            hashes = np.concatenate(parts)
-            parts.clear()
-            ends = np.cumsum(strings[look])
-            rows_hit, places = [numbers[text[later]]], [start[later]]
-            for share in range(16):  # a sixteenth of the strings at a time, to bound memory
-                at = np.flatnonzero(hashes >> np.uint64(60) == share)
-                if not len(at):
-                    continue
-                at = at[np.argsort(hashes[at], kind="stable")]
-                runs = _runs(hashes[at])
-                piece = np.searchsorted(ends, at, side="right")
-                own = ids[text[look[piece]]]
-                hit = own > np.repeat(np.minimum.reduceat(own, runs[:-1]), np.diff(runs))
-                piece, at = look[piece[hit]], at[hit] - (ends - strings[look])[piece[hit]]
-                rows_hit.append(numbers[text[piece]])
-                places.append(start[piece] + at)
-            row, low = np.concatenate(rows_hit), np.concatenate(places)
-            high = low + length
-            high[: int(later.sum())] += strings[later] - 1
+            found = [(np.frombuffer(r["texts"], np.int64), np.frombuffer(r["starts"], np.int32), np.frombuffer(r["strings"], np.int32)) for r in rows if r["kind"] == SPANS]
+            for kind, covered in ((STRINGS, _covered_strings), (PIECES, _covered_pieces)):
+                if own := [r for r in rows if r["kind"] == kind]:
+                    found.append(covered(own, length))
+            row, low, high = map(np.concatenate, zip(*found))
             if not len(row):
                 continue
-            order = np.lexsort((low, row))
-            row, low, high = row[order], low[order], high[order]
-            new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (low[1:] > high[:-1])]))
-            spans = np.stack([low[new], np.maximum.reduceat(high, new)], axis=1).astype(np.int32)
-            texts = _runs(row[new])
-            yield pa.RecordBatch.from_arrays([pa.array(row[new][texts[:-1]]), pa.array([spans[a:b].tobytes() for a, b in zip(texts[:-1], texts[1:])], pa.binary())], ["row", "spans"])
-
-    dealt = texts.mapInArrow(contexts, "bucket int, texts binary, counts binary, starts binary, strings binary, size long, data binary")
+            row, low, high = _merged(row, low, high)
+            spans = np.stack([low, high], axis=1).astype(np.int32)
+            texts = _runs(row)
+            yield pa.RecordBatch.from_arrays([pa.array(row[texts[:-1]]), pa.array([spans[a:b].tobytes() for a, b in zip(texts[:-1], texts[1:])], pa.binary())], ["row", "spans"])
+
     return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "row long, spans binary")
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, inner: int = INNER) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, inner: int = INNER, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` for every row of ``docs``.
 
     ``spans`` are the removed byte ranges ``[start, end)`` of the UTF-8 text, ``kept`` the remaining bytes.  Strings never cross
@@ -231,7 +311,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, inner: int = INNER) ->
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(16, max(2, int(total // BUCKET_BYTES).bit_length()))
     used = texts.select("row", "doc_id", "text")
-    spans = _covered(used, _filter(used, length, inner, bits), length, inner, bits).groupBy("row").agg(F.collect_list("spans").alias("found"))
+    dealt = _deal(used, *_filter(used, length, inner, bits, frequent), length, inner, bits)
+    spans = _covered(dealt, length).groupBy("row").agg(F.collect_list("spans").alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

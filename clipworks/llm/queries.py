@@ -8,22 +8,24 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipworks.llm import bpe, decontamination, lattice, nearest, personal, repeats, sharding, similarity, toxicity, wrappers
+from clipworks.llm import bpe, decontamination, infill, lattice, nearest, personal, quality, repeats, sharding, similarity, toxicity, whitening, wrappers
 from clipworks.llm.storage import stored
 from clipworks.sources.tables import read_table
 
 SHARDS = 16
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 SUBWORD_MODEL = "piece_bpe_32k.model"
+#: Embeddings are whitened in whole steps of 1/64, shifted to be positive, so that their sums are exact.
+EMBEDDING_STEPS, EMBEDDING_SHIFT = 64, 1_000_000
 
 
 def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _held_out(parts: int) -> Column:
+def _held_out(parts: int, part: int = 2) -> Column:
     """A fixed share of the documents that no model learns from."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
 def _equals(value: str) -> Callable[[Column], Column]:
@@ -118,3 +120,47 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda a, s: a + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and part lengths of every document arranged for fill-in-middle training, with digests of the result and of the text rebuilt from it."""
+    arranged = infill.restore_texts(infill.arrange_texts(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    made = F.col("infill")
+    return arranged.select(
+        "doc_id",
+        made["lines"].alias("n"),
+        made["form"].alias("form"),
+        made["prefix_chars"].alias("prefix_chars"),
+        made["middle_chars"].alias("middle_chars"),
+        _sha256(made["output"]).alias("output_sha256"),
+        _sha256(F.col("restored")).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in the whitened space of its table's leading components, one row for each component."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    vectors = whitening.usable_vectors(embeddings, EMBEDDING_STEPS, EMBEDDING_SHIFT)
+    fitted = whitening.fit_whitening(vectors)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fitted is None or not len(fitted.values):
+        return spark.createDataFrame([], schema)
+    shares = F.array(*map(F.lit, fitted.explained.tolist()))
+    rows = whitening.whiten(vectors, fitted).select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a classifier that never saw the labels of the held-out third."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~_held_out(3, 1)))
+    score = F.col("quality_score")
+    return quality.score_quality(docs, model).select("doc_id", _held_out(3, 1).alias("held_out"), score.alias("score"), (score >= quality.DEFAULT_THRESHOLD).cast("int").alias("predicted"))

@@ -1,9 +1,8 @@
 """Near-duplicate texts: links between word-shingle sets with a Jaccard similarity of 0.8 or more.
 
-Equal sets are merged first.  Two different sets that are similar enough agree on most of their lowest hashes, so somewhere among
-them two neighbours (in hash order) are the same in both: each set is filed under its lowest ``NEIGHBOURS`` pairs of
-neighbours, and sets filed together form families.  A similar pair without a common key would need that many draws without two
-shared neighbours in a row, a chance under 1e-13; small sets share one in any case.  Common passages hardly ever leave such a key.
+Equal sets are merged first.  Every set is then filed under ``BANDS`` keys, each made of its smallest members under ``ROWS`` different
+orders, and sets filed together form families.  Two sets of similarity s share one such key with the chance s ** ROWS, so a similar pair
+is missed with a chance under 1e-11, while of the pairs with a similarity of 0.1 one in 200 meets and unrelated texts do not.
 
 Within a family, a signature tree finds the links: nodes hold the OR of their sets' bitmaps, the sizes' range and the components, and a dual
 traversal drops node pairs whose greatest possible overlap is too small or that are linked already.  Remaining pairs are compared
@@ -24,10 +23,12 @@ from clipworks.llm.storage import stored
 from clipworks.llm.text import SPACED, Span, mix, slices, windows, words
 
 SHINGLE_WORDS = 5
-NEIGHBOURS = 48
+BANDS, ROWS = 50, 4
 #: Most sets that one task compares with each other; a larger family is compared block by block.
 BLOCK_SETS = 4096
 _LEAF = 64
+#: Multiplying by one of these (odd) numbers puts hashes in a new order.
+_ORDERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(span: Span, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -43,6 +44,17 @@ def shingle_sets(span: Span, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def family_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of ``BANDS`` keys for each of ``sets``, none of them empty."""
+    members = np.concatenate(sets)
+    starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])])[:-1]
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
+    for number, order in enumerate(_ORDERS):
+        band = number // ROWS
+        keys[:, band] = mix(keys[:, band] + np.minimum.reduceat(members * order, starts))
+    return keys
+
+
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     common = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * common >= percent * (len(a) + len(b) - common)
@@ -118,14 +130,15 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for span in slices(batch.column("text")):
-                counts, ids, keys = [], [], []
-                for own in shingle_sets(span, size):
-                    counts.append(len(own))
-                    ids.append(int(mix(own + np.uint64(len(own))).sum().view(np.int64)) if len(own) else None)
-                    low = own[: NEIGHBOURS + 1]
-                    keys.append(mix(low[:-1] * np.uint64(3) + low[1:]).view(np.int64) if len(own) > 1 else [])
+                sets = list(shingle_sets(span, size))
+                counts = np.array([len(own) for own in sets], np.int64)
+                ids = [int(mix(own + np.uint64(len(own))).sum().view(np.int64)) if len(own) else None for own in sets]
+                # A single shingle is similar to nothing but itself.
+                several = counts > 1
+                keys = family_keys([own for own in sets if len(own) > 1]).view(np.int64).ravel() if several.any() else np.zeros(0, np.int64)
+                ends = np.concatenate([[0], np.cumsum(several * BANDS)]).astype(np.int32)
                 part = batch.slice(span.first, len(span))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), pa.array(counts, pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "text_key", "n_shingles", "set_id", "keys"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), pa.array(counts), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(ends, keys)], ["doc_id", "text_key", "n_shingles", "set_id", "keys"])
 
     return docs.mapInArrow(describe, "doc_id long, text_key long, n_shingles long, set_id long, keys array<long>")
 

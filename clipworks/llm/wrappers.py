@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -65,13 +66,31 @@ class Node:
         self.children.append(Node(label))
         return self.children[-1]
 
-    def nodes(self) -> Iterator[Node]:
-        yield self
-        for child in self.children:
-            yield from child.nodes()
+    def nodes(self, barred: str = "") -> Iterator[Node]:
+        """The tree in page order, without elements marked with one of ``barred``; pages may nest without limit."""
+        waiting = [self]
+        while waiting:
+            node = waiting.pop()
+            if not node.label.endswith(tuple(barred)):
+                yield node
+                waiting.extend(reversed(node.children))
 
     def spelled(self) -> str:
-        return self.label + (f"({' '.join(c.spelled() for c in self.children)})" if self.children else "")
+        """The tree as text: a node's children follow it in brackets."""
+        parts: list[str] = []
+        waiting: list[Node | str] = [self]
+        while waiting:
+            node = waiting.pop()
+            if isinstance(node, str):
+                parts.append(node)
+                continue
+            parts.append(node.label)
+            if node.children:
+                waiting.append(")")
+                for child in reversed(node.children):
+                    waiting += [child, " "]
+                waiting[-1] = "("
+        return "".join(parts)
 
 
 def read_tree(spelled: str) -> Node:
@@ -129,7 +148,9 @@ def parse(page: str) -> tuple[str, list[tuple[int, str]], int]:
     Copies of a page have the same hash, whatever adverts and menus stand around them.
     """
     root = Node("html")
-    stack: list[tuple[str, Node]] = [("html", root)]
+    # Open elements: tag, node, and whether one of them is an article or the like.
+    stack: list[tuple[str, Node, bool]] = [("html", root, False)]
+    opened: Counter[str] = Counter()
     blocks: list[tuple[Node, str]] = []
     text: list[str] = []
     silent = ""
@@ -164,46 +185,48 @@ def parse(page: str) -> tuple[str, list[tuple[int, str]], int]:
             continue
         elif closing:
             flush()
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
+            while opened[tag]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == tag:
                     break
         elif tag not in ("html",):
             flush()
             while len(stack) > 1 and stack[-1][0] in CLOSES.get(tag, {"p"}):
-                stack.pop()
-            content = any(t in CONTENT_TAGS for t, _ in stack)
-            stack.append((tag, stack[-1][1].child(_label(tag, attributes, content))))
+                opened[stack.pop()[0]] -= 1
+            _, parent, content = stack[-1]
+            stack.append((tag, parent.child(_label(tag, attributes, content)), content or tag in CONTENT_TAGS))
+            opened[tag] += 1
     flush()
     for k, node in enumerate(root.nodes()):
         node.number = k
-    aside = {n.number for node in root.nodes() if node.label.endswith("!") for n in node.nodes()}
-    shown = "\n".join(words for node, words in blocks if node.number not in aside)
+    seen = {node.number for node in root.nodes("!")}
+    shown = "\n".join(words for node, words in blocks if node.number in seen)
     content = hashlib.blake2b(shown.encode("utf-8", "surrogatepass"), digest_size=8).digest()
     return root.spelled(), [(node.number, words) for node, words in blocks], int.from_bytes(content, "little", signed=True)
 
 
 def match_trees(a: Node, b: Node) -> dict[int, int]:
     """Simple tree matching: the largest order-preserving mapping from nodes of ``b`` to nodes of ``a``."""
+    if a.label != b.label:
+        return {}
+    # Pairs of equal label below equal pairs, parents first; their sizes are found in the opposite order.
+    pairs = [(a, b)]
+    for x, y in pairs:
+        pairs.extend((p, q) for p in x.children for q in y.children if p.label == q.label)
     sizes: dict[tuple[int, int], tuple[int, list[tuple[Node, Node]]]] = {}
-
-    def size(x: Node, y: Node) -> int:
-        if x.label != y.label:
-            return 0
-        if (x.number, y.number) not in sizes:
-            best = [[(0, [])] * (len(y.children) + 1) for _ in range(len(x.children) + 1)]
-            for i, p in enumerate(x.children):
-                for j, q in enumerate(y.children):
-                    both = size(p, q)
-                    options = [best[i][j + 1], best[i + 1][j]]
-                    if both:
-                        options.append((best[i][j][0] + both, [*best[i][j][1], (p, q)]))
-                    best[i + 1][j + 1] = max(options, key=lambda o: o[0])
-            sizes[x.number, y.number] = (best[-1][-1][0] + 1, best[-1][-1][1])
-        return sizes[x.number, y.number][0]
+    for x, y in reversed(pairs):
+        best: list[list[tuple[int, list]]] = [[(0, [])] * (len(y.children) + 1) for _ in range(len(x.children) + 1)]
+        for i, p in enumerate(x.children):
+            for j, q in enumerate(y.children):
+                options = [best[i][j + 1], best[i + 1][j]]
+                if p.label == q.label:
+                    options.append((best[i][j][0] + sizes[p.number, q.number][0], [*best[i][j][1], (p, q)]))
+                best[i + 1][j + 1] = max(options, key=lambda o: o[0])
+        sizes[x.number, y.number] = (best[-1][-1][0] + 1, best[-1][-1][1])
 
     found: dict[int, int] = {}
-    waiting = [(a, b)] if size(a, b) else []
+    waiting = [(a, b)]
     while waiting:
         x, y = waiting.pop()
         found[y.number] = x.number
@@ -214,38 +237,22 @@ def match_trees(a: Node, b: Node) -> dict[int, int]:
 def content_nodes(tree: Node, varying: dict[int, int], template: set[int]) -> list[int]:
     """Nodes whose text is main text: those inside the element that holds most of the varying text."""
     weight: dict[int, int] = {}
+    for node in reversed(list(tree.nodes())):
+        inside = sum(weight[c.number] for c in node.children if not c.label.endswith("?"))
+        weight[node.number] = 0 if node.label.endswith("!") else varying.get(node.number, 0) + inside
 
-    def weigh(node: Node) -> int:
-        weight[node.number] = 0 if node.label.endswith("!") else varying.get(node.number, 0) + sum(map(weigh, node.children))
-        return 0 if node.label.endswith("?") else weight[node.number]
-
-    def contents(node: Node, barred: str) -> Iterator[Node]:
-        if not node.label.endswith(tuple(barred)):
-            if node.label in CONTENT_TAGS and weight[node.number]:
-                yield node
-            for child in node.children:
-                yield from contents(child, barred)
+    def contents(barred: str) -> list[Node]:
+        return [n for n in tree.nodes(barred) if n.label in CONTENT_TAGS and weight[n.number]]
 
-    weigh(tree)
     # An article in a frame named like "with-sidebar" counts if there is no other and it outweighs all text outside such frames.
-    named = list(contents(tree, "!?")) or [n for n in contents(tree, "!") if n.label == "main" or weight[n.number] > weight[tree.number]]
+    named = contents("!?") or [n for n in contents("!") if n.label == "main" or weight[n.number] > weight[tree.number]]
     if named:
         top = max(named, key=lambda n: weight[n.number])
     else:
         top = tree
         while heavy := [c for c in top.children if c.label in CONTAINERS and weight[c.number] * 10 >= weight[top.number] * 9 > 0]:
             top = heavy[0]
-    kept: list[int] = []
-
-    def keep(node: Node) -> None:
-        if not node.label.endswith(("!", "?")):
-            if named or node.number not in template:
-                kept.append(node.number)
-            for child in node.children:
-                keep(child)
-
-    keep(top)
-    return kept
+    return [n.number for n in top.nodes("!?") if named or n.number not in template]
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

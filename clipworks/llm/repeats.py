@@ -15,7 +15,7 @@ strings in a slice of texts only those of the smallest document are sent: the ot
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,14 @@ from pyspark.sql import types as T
 from clipworks.llm.text import Span, mix, prefix_hash, range_hash, slices
 
 LENGTH = 50
-INNER = 24
+INNER = 20
 FILTER_BITS = 28
 BUCKET_BYTES = 2 << 20
+#: Buckets that one task works through; it is handed all their rows at once.
+TASK_BUCKETS = 8
 SLICE_BYTES = 1 << 20
+#: Pieces of so many bytes, and strings of an eighth as many, are dealt out together: rows with much for a bucket compress well and are few.
+DEALT_BYTES = 4 << 20
 #: A minimizer with so many pieces (about a hundred bytes each) is frequent.
 FREQUENT = 1 << 14
 #: What a row dealt to a bucket holds.
@@ -61,7 +65,8 @@ def pieces(span: Span, length: int, inner: int) -> tuple[np.ndarray, np.ndarray,
     same = np.concatenate([[False], valid[:-1] & (least[1:] == least[:-1])])
     starts = np.flatnonzero(valid & ~same)
     ends = np.flatnonzero(valid & ~np.concatenate([(valid & same)[1:], [False]]))
-    return least[starts], starts, ends - starts + 1, np.searchsorted(span.offsets, starts, side="right") - 1
+    # The smallest of many hashes are small numbers: mixed once more, they fill buckets and filter evenly.
+    return mix(least[starts]), starts, ends - starts + 1, np.searchsorted(span.offsets, starts, side="right") - 1
 
 
 def _joined(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -99,6 +104,10 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]
         yield bucket, rows
 
 
+def _by_bucket(dealt: DataFrame, bits: int) -> DataFrame:
+    return dealt.repartition(max(1, (1 << bits) // TASK_BUCKETS), "bucket").sortWithinPartitions("bucket")
+
+
 def _piece_hashes(row: dict, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of a row of pieces: prefix sums over its data, where each piece begins, and a hash of each whole piece."""
     sizes = np.frombuffer(row["strings"], np.int32).astype(np.int64) + length - 1
@@ -152,7 +161,7 @@ def _filter(texts: DataFrame, length: int, inner: int, bits: int, frequent: int)
             yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([np.packbits(present).tobytes()]), pa.array([often.tobytes()])], ["bucket", "present", "often"])
 
     dealt = texts.mapInArrow(hashes, "bucket int, ids binary, counts binary, keys binary, times binary")
-    found = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(shared, "bucket int, present binary, often binary")
+    found = _by_bucket(dealt, bits).mapInArrow(shared, "bucket int, present binary, often binary")
     whole = np.zeros((1 << bits, (1 << own_bits) // 8), np.uint8)
     often = [np.array([1 << FILTER_BITS])]  # beyond all places, so that a search always ends at one
     for r in found.toLocalIterator():
@@ -178,22 +187,26 @@ def _later(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return later
 
 
-def _dealt_strings(span: Span, who: np.ndarray, starts: np.ndarray, strings: np.ndarray, text: np.ndarray, length: int, bits: int) -> list[tuple]:
-    """Rows for the strings of frequent minimizers: ranges covered within the span, and the other strings by their hash."""
-    places, text = _joined(starts, strings), np.repeat(text, strings)
-    hashes = mix(range_hash(prefix_hash(span.data), places, places + length))
-    local = places - span.offsets[text]
-    later = _later(hashes, who[span.first + text, 0])
-    out = []
+def _dealt_strings(who: np.ndarray, local: np.ndarray, hashes: np.ndarray, length: int, bits: int) -> Iterator[tuple]:
+    """Rows for strings of frequent minimizers: ranges that others of them cover, and the remaining strings by their hash."""
+    later = _later(hashes, who[:, 0])
     if later.any():
-        row, low, high = _merged(who[span.first + text[later], 1], local[later], local[later] + length)
-        out.append((int(row[0]) & ((1 << bits) - 1), SPANS, row.tobytes(), b"", low.astype(np.int32).tobytes(), high.astype(np.int32).tobytes(), 0, b""))
-    left = np.flatnonzero(~later)
-    for bucket, part in _dealt(hashes[left], bits):
-        part = left[part]
-        runs = _runs(text[part])
-        out.append((bucket, STRINGS, who[span.first + text[part][runs[:-1]]].tobytes(), np.diff(runs).astype(np.int32).tobytes(), local[part].astype(np.int32).tobytes(), b"", 0, hashes[part].tobytes()))
-    return out
+        row, low, high = _merged(who[later, 1], local[later], local[later] + length)
+        yield int(row[0]) & ((1 << bits) - 1), SPANS, row.tobytes(), b"", low.astype(np.int32).tobytes(), high.astype(np.int32).tobytes(), 0, b""
+    who, local, hashes = who[~later], local[~later], hashes[~later]
+    for bucket, part in _dealt(hashes, bits):
+        runs = _runs(who[part, 1])
+        yield bucket, STRINGS, who[part][runs[:-1]].tobytes(), np.diff(runs).astype(np.int32).tobytes(), local[part].astype(np.int32).tobytes(), b"", 0, hashes[part].tobytes()
+
+
+def _dealt_pieces(keys: np.ndarray, who: np.ndarray, starts: np.ndarray, strings: np.ndarray, data: np.ndarray, length: int, bits: int) -> Iterator[tuple]:
+    """Rows for the other pieces, by their minimizer."""
+    sizes = strings + length - 1
+    begin = np.cumsum(sizes) - sizes
+    for bucket, part in _dealt(keys, bits):
+        runs = _runs(who[part, 1])
+        content = data[_joined(begin[part], sizes[part])].tobytes()
+        yield bucket, PIECES, who[part][runs[:-1]].tobytes(), np.diff(runs).astype(np.int32).tobytes(), starts[part].astype(np.int32).tobytes(), strings[part].astype(np.int32).tobytes(), len(content), pa.compress(content, "zstd", asbytes=True)
 
 
 def _covered_strings(rows: list[dict], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -254,8 +267,18 @@ def _deal(texts: DataFrame, present: np.ndarray, often: np.ndarray, length: int,
     shared = texts.sparkSession.sparkContext.broadcast((present, often))
     names = ["bucket", "kind", "texts", "counts", "starts", "strings", "size", "data"]
 
+    def rows(deal: Callable[..., Iterator[tuple]], waiting: list[tuple]) -> pa.RecordBatch:
+        """What several slices left waiting, dealt out."""
+        arrays = map(np.concatenate, zip(*waiting))
+        waiting.clear()
+        columns = zip(*deal(*arrays, length, bits))
+        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, often = shared.value
+        usual: list[tuple] = []
+        hot: list[tuple] = []
         for batch in batches:
             who = np.stack([batch.column("doc_id").to_numpy(), batch.column("row").to_numpy()], axis=1)
             for span in slices(batch.column("text"), SLICE_BYTES):
@@ -263,22 +286,26 @@ def _deal(texts: DataFrame, present: np.ndarray, often: np.ndarray, length: int,
                 at = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 passed = np.flatnonzero(known[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1)
                 frequent = often[np.searchsorted(often, at[passed])] == at[passed]
-                hot, passed = passed[frequent], passed[~frequent]
-                out = _dealt_strings(span, who, starts[hot], strings[hot], text[hot], length, bits) if len(hot) else []
-                for bucket, part in _dealt(keys[passed], bits):
-                    part = passed[part]
-                    runs = _runs(text[part])
-                    data = span.data[_joined(starts[part], strings[part] + length - 1)].tobytes()
-                    local = (starts[part] - span.offsets[text[part]]).astype(np.int32)
-                    out.append((bucket, PIECES, who[span.first + text[part][runs[:-1]]].tobytes(), np.diff(runs).astype(np.int32).tobytes(), local.tobytes(), strings[part].astype(np.int32).tobytes(), len(data), pa.compress(data, "zstd", asbytes=True)))
-                columns = zip(*out) if out else [[]] * 8
-                kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+                one, many = passed[~frequent], passed[frequent]
+                if len(one):
+                    data = span.data[_joined(starts[one], strings[one] + length - 1)]
+                    usual.append((keys[one], who[span.first + text[one]], starts[one] - span.offsets[text[one]], strings[one], data))
+                if len(many):
+                    places, own = _joined(starts[many], strings[many]), np.repeat(text[many], strings[many])
+                    hot.append((who[span.first + own], places - span.offsets[own], mix(range_hash(prefix_hash(span.data), places, places + length))))
+                if sum(len(w[-1]) for w in usual) >= DEALT_BYTES:
+                    yield rows(_dealt_pieces, usual)
+                if sum(len(w[-1]) for w in hot) >= DEALT_BYTES // 8:
+                    yield rows(_dealt_strings, hot)
+        if usual:
+            yield rows(_dealt_pieces, usual)
+        if hot:
+            yield rows(_dealt_strings, hot)
 
     return texts.mapInArrow(contexts, "bucket int, kind int, texts binary, counts binary, starts binary, strings binary, size long, data binary")
 
 
-def _covered(dealt: DataFrame, length: int) -> DataFrame:
+def _covered(dealt: DataFrame, length: int, bits: int) -> DataFrame:
     """``row, spans``: ranges of each text that strings of smaller documents cover (pairs of 32-bit integers)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,7 +322,7 @@ def _covered(dealt: DataFrame, length: int) -> DataFrame:
             texts = _runs(row)
             yield pa.RecordBatch.from_arrays([pa.array(row[texts[:-1]]), pa.array([spans[a:b].tobytes() for a, b in zip(texts[:-1], texts[1:])], pa.binary())], ["row", "spans"])
 
-    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "row long, spans binary")
+    return _by_bucket(dealt, bits).mapInArrow(compare, "row long, spans binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, inner: int = INNER, frequent: int = FREQUENT) -> DataFrame:
@@ -309,10 +336,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, inner: int = INNER, fr
     # Rows are named by their content: the table is read several times, in whatever order.
     texts = docs.select(F.xxhash64("doc_id", text).alias("row"), F.col("doc_id").cast("long").alias("given"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), text.alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(16, max(2, int(total // BUCKET_BYTES).bit_length()))
+    bits = min(FILTER_BITS - 3, max(2, int(total // BUCKET_BYTES).bit_length()))
     used = texts.select("row", "doc_id", "text")
     dealt = _deal(used, *_filter(used, length, inner, bits, frequent), length, inner, bits)
-    spans = _covered(dealt, length).groupBy("row").agg(F.collect_list("spans").alias("found"))
+    spans = _covered(dealt, length, bits).groupBy("row").agg(F.collect_list("spans").alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -294,3 +294,28 @@ def report_lines(accuracy: DataFrame) -> DataFrame:
             "model", "n", "correct", "accuracy", "mean_confidence", "failed", F.col("success").cast("string"),
         ).alias("value")
     )
+
+
+def threshold_tradeoff(decisions: DataFrame, truths: DataFrame, alerts: DataFrame, thresholds: tuple[float, ...]) -> DataFrame:
+    """Alarms, false alarms and missed sounds of each alertable sound at each confidence threshold (equality alarms).
+
+    Every decision is counted once, in the band of the highest threshold it reaches; the bands are then summed from the top down, so the
+    work does not grow with the number of thresholds and only bands x classes rows are summed.
+    """
+    levels = F.array(*[F.lit(float(t)) for t in sorted(thresholds)])
+    reached = F.size(F.filter(levels, lambda t: F.col("confidence") >= t))
+    judged = decisions.join(truths, "clip_id")
+    bands = judged.groupBy("sound_class", "y_true", reached.alias("band")).agg(F.count(F.lit(1)).alias("clips"))
+    alarms = bands.groupBy("sound_class", "band").agg(F.sum("clips").alias("alerts"), F.sum(F.when(F.col("sound_class") == F.col("y_true"), F.col("clips"))).alias("correct"))
+    sounds = bands.groupBy(F.col("y_true").alias("sound_class")).agg(F.sum("clips").alias("sounds"))
+    grid = alerts.select("sound_class", "is_safety", F.posexplode(levels).alias("place", "threshold")).withColumn("band", F.col("place") + 1)
+    above = Window.partitionBy("sound_class").orderBy(F.desc("band"))
+    none = F.lit(0).cast("long")
+    counted = grid.join(alarms, ["sound_class", "band"], "left").join(sounds, "sound_class", "left").select(
+        "sound_class", "threshold", "is_safety", F.coalesce(F.sum("alerts").over(above), none).alias("alerts"), F.coalesce(F.sum("correct").over(above), none).alias("correct"), F.coalesce("sounds", none).alias("sounds")
+    )
+    missed = F.col("sounds") - F.col("correct")
+    return counted.select(
+        "sound_class", "threshold", "is_safety", "alerts", "correct", (F.col("alerts") - F.col("correct")).alias("false_alerts"), missed.alias("missed"),
+        F.coalesce(F.try_divide("correct", "alerts"), F.lit(0.0)).alias("precision"), F.coalesce(F.try_divide("correct", "sounds"), F.lit(0.0)).alias("recall"),
+    )

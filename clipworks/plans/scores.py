@@ -236,6 +236,27 @@ FROM g
 """
 
 
+def alert_threshold_tradeoff(spark: SparkSession, data_dir: str, thresholds: tuple[float, ...] = (0.5, 0.6, 0.7, 0.8, 0.9)) -> DataFrame:
+    """For each alertable sound and confidence threshold: alarms, false alarms and missed sounds, to choose the thresholds by."""
+    s = ScoreInputs(spark, data_dir)
+    return ops.threshold_tradeoff(ops.ensemble(s.pairs()), s.truths, s.corpus.sound_alerts, thresholds)
+
+
+ALERT_THRESHOLD_TRADEOFF_SQL = f"""{_ENSEMBLE},
+judged AS (SELECT ens.*, tru.y_true FROM ens JOIN tru USING (clip_id)),
+counted AS (
+    SELECT a.sound_class, t.threshold, a.is_safety,
+           count(*) FILTER (WHERE j.sound_class = a.sound_class AND j.confidence >= t.threshold) AS alerts,
+           count(*) FILTER (WHERE j.sound_class = a.sound_class AND j.confidence >= t.threshold AND j.y_true = a.sound_class) AS correct,
+           count(*) FILTER (WHERE j.y_true = a.sound_class) AS sounds
+    FROM sound_alerts a CROSS JOIN (SELECT CAST(unnest([0.5, 0.6, 0.7, 0.8, 0.9]) AS DOUBLE) AS threshold) t LEFT JOIN judged j ON true
+    GROUP BY ALL)
+SELECT sound_class, threshold, is_safety, alerts, correct, alerts - correct AS false_alerts, sounds - correct AS missed,
+       CASE WHEN alerts > 0 THEN correct / alerts ELSE 0 END AS precision, CASE WHEN sounds > 0 THEN correct / sounds ELSE 0 END AS recall
+FROM counted
+"""
+
+
 def model_agreement_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per true class: how often the two models agree and how often both are right."""
     s = ScoreInputs(spark, data_dir)

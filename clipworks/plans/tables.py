@@ -43,6 +43,14 @@ class Corpus:
     def audio_packets(self) -> DataFrame:
         return self.table("audio_packets")
 
+    @cached_property
+    def field_packets(self) -> DataFrame:
+        return self.table("field_packets")
+
+    @cached_property
+    def clip_audio(self) -> DataFrame:
+        return self.table("clip_audio")
+
     @cached_property
     def target_classes(self) -> DataFrame:
         return self.table("target_classes")

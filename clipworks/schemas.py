@@ -68,6 +68,23 @@ AUDIO_PACKETS = T.StructType(
     ]
 )
 
+STREET_NOTES = T.StructType(
+    [
+        T.StructField("note_id", T.LongType(), False),
+        T.StructField("device_id", T.StringType(), False),
+        T.StructField("heard_from", T.TimestampType(), False),
+        T.StructField("heard_to", T.TimestampType(), False),
+        T.StructField("class", T.StringType()),
+    ]
+)
+
+CLIP_AUDIO = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 TARGET_CLASSES = T.StructType(
     [
         T.StructField("class", T.StringType(), False),
@@ -92,6 +109,10 @@ TABLES = {
     "frame_embeddings": FRAME_EMBEDDINGS,
     "clip_scores": CLIP_SCORES,
     "audio_packets": AUDIO_PACKETS,
+    "field_packets": AUDIO_PACKETS,
+    "street_packets": AUDIO_PACKETS,
+    "street_notes": STREET_NOTES,
+    "clip_audio": CLIP_AUDIO,
     "target_classes": TARGET_CLASSES,
     "sound_alerts": SOUND_ALERTS,
 }

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ EmbedFn = Callable[[np.ndarray], np.ndarray]
 
 FRAMES = T.ArrayType(T.ArrayType(T.FloatType()))
 
+DETECTIONS = "device_id string, window_no bigint, window_start timestamp, window_end timestamp, sound_class string, confidence double, agreement string, alert_level string, immediate boolean, clock string"
+DETECTION_COLUMNS = [column.split()[0] for column in DETECTIONS.split(", ")]
+
 
 def embedding_udf(embed: EmbedFn):
     """Arrow-batched wrapper of a frame-embedding network; null for a window the network fails on."""
@@ -135,8 +139,21 @@ def run_live_detection(
     attention, each written per micro-batch (``batch_id=N``) and replaced if the batch is
     replayed.
     """
+    return run_detections(spark, detect(windows_stream, embed, dim, forest, network, labels, alerts, min_energy=min_energy), output_dir, trigger)
+
+
+def detect_with_model(windows: DataFrame, model: PipelineModel, alerts: DataFrame, gate: float = 0.6, min_energy: float | None = None) -> DataFrame:
+    """As :func:`detect`, by one saved model from waveform to class (see :mod:`clipworks.operators.sound_models`)."""
+    windows = windows.where("size(samples) > 0")
+    if min_energy is not None:
+        windows = windows.where(S.rms("samples") >= min_energy)
+    decided = model.transform(windows).select("device_id", "window_no", "window_start", "window_end", "sound_class", "confidence", "agreement")
+    return scoring.alert_levels(scoring.detections(decided, gate), alerts).select(*DETECTION_COLUMNS[:-1], F.date_format("window_end", "HH:mm:ss").alias("clock"))
+
+
+def run_detections(spark: SparkSession, dets: DataFrame, output_dir: str | None = None, trigger: dict | None = None) -> str:
+    """Write a stream of detections and its safety alerts until it is exhausted; see :func:`run_live_detection`."""
     base = (output_dir or work_dir(spark, "live-detection")).rstrip("/")
-    dets = detect(windows_stream, embed, dim, forest, network, labels, alerts, min_energy=min_energy)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -155,9 +172,10 @@ def run_live_detection(
 
 
 def read_detections(spark: SparkSession, base: str) -> DataFrame:
-    cols = ["device_id", "window_no", "window_start", "window_end", "sound_class", "confidence", "agreement", "alert_level", "immediate", "clock"]
+    """The detections written so far; a stream that has not closed a window yet has written none."""
     try:
-        return spark.read.parquet(f"{base}/detections").select(*cols)
-    except AnalysisException:
-        schema = "device_id string, window_no bigint, window_start timestamp, window_end timestamp, sound_class string, confidence double, agreement string, alert_level string, immediate boolean, clock string"
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(DETECTIONS).parquet(f"{base}/detections").select(*DETECTION_COLUMNS)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], DETECTIONS)

@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clipworks.operators.packets import WindowGeometry
+from clipworks.functions import signal as S
+from clipworks.operators.packets import WindowGeometry, packet_windows, valid_packets
 from clipworks.schemas import AUDIO_PACKETS
 from clipworks.session import work_dir
+from clipworks.sources.tables import read_table
 
 
 # Default trigger: process everything available, then stop.  A live deployment passes a
@@ -28,14 +30,15 @@ from clipworks.session import work_dir
 # processing interval); the query then runs until it is stopped.
 AVAILABLE_NOW = {"availableNow": True}
 
+WINDOWS = "device_id string, window_no bigint, window_start timestamp, window_end timestamp, samples array<float>"
+
 
 def read_packet_stream(spark: SparkSession, data_dir: str, table: str = "audio_packets", files_per_trigger: int = 1) -> DataFrame:
-    """The packet table of ``data_dir`` (or a landing folder of packet files) as a stream."""
+    """The packet table of ``data_dir`` as a stream: one file, a folder of part files, or files that land there one by one."""
     return (
         spark.readStream.schema(AUDIO_PACKETS)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(data_dir)
+        .parquet(f"{data_dir.rstrip('/')}/{table}*.parquet")
     )
 
 
@@ -78,7 +81,7 @@ def window_stream(packets: DataFrame, g: WindowGeometry = WindowGeometry(), late
 
     return members.groupBy("device_id", "window_no").applyInPandasWithState(
         assemble,
-        "device_id string, window_no bigint, window_start timestamp, window_end timestamp, samples array<float>",
+        WINDOWS,
         "seq array<bigint>, arrived array<bigint>, captured array<bigint>, pcm array<binary>",
         "append",
         GroupStateTimeout.EventTimeTimeout,
@@ -117,7 +120,7 @@ def packet_issue_stream(packets: DataFrame, packet_len: int = 1024, lateness: st
 
 
 def run_packet_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str = "10 minutes", trigger: dict | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str = "10 minutes", trigger: dict | None = None, table: str = "audio_packets"
 ) -> str:
     """Run the windowing stream over everything available, appending closed windows to ``output_dir``.
 
@@ -125,7 +128,7 @@ def run_packet_windows(
     from there.  Returns the path of the window table.
     """
     base = (output_dir or work_dir(spark, "packet-windows")).rstrip("/")
-    packets = read_packet_stream(spark, data_dir)
+    packets = read_packet_stream(spark, data_dir, table)
     windows = (
         window_stream(packets, lateness=lateness)
         .writeStream.format("parquet")
@@ -135,7 +138,7 @@ def run_packet_windows(
         .start(f"{base}/windows")
     )
     quarantine = (
-        packet_issue_stream(read_packet_stream(spark, data_dir), lateness=lateness)
+        packet_issue_stream(read_packet_stream(spark, data_dir, table), lateness=lateness)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", f"{base}/_checkpoints/quarantine")
@@ -150,4 +153,28 @@ def run_packet_windows(
 def packet_windows_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Windows produced by the streaming windowing, read back from its sink."""
     path = run_packet_windows(spark, data_dir, output_dir)
-    return spark.read.parquet(path).select("device_id", "window_no", "window_start", "window_end", "samples")
+    return spark.read.schema(WINDOWS).parquet(path)
+
+
+def stream_equals_batch_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "field_packets", lateness_minutes: int = 10
+) -> DataFrame:
+    """Every closed window that the streaming or the batch windowing of a packet table gives, and whether both agree on it.
+
+    A window is closed once it ended ``lateness_minutes`` before the latest capture time of the table.  Running again with the same ``output_dir``
+    resumes the stream from its saved progress; a window that came twice would show as two rows.
+    """
+    path = run_packet_windows(spark, data_dir, output_dir, f"{lateness_minutes} minutes", table=table)
+    packets = read_table(spark, data_dir, table)
+    # The samples themselves stay where they are: a hash of them travels to the comparison.
+    facts = [F.struct("window_start", "window_end", F.xxhash64(F.col("samples").cast("array<float>")).alias("samples")).alias("facts")]
+    stream = spark.read.schema(WINDOWS).parquet(path).select("device_id", "window_no", *facts, S.rms("samples").alias("rms"))
+    batch = packet_windows(valid_packets(packets)).select("device_id", "window_no", *facts)
+    both = stream.alias("s").join(batch.alias("b"), ["device_id", "window_no"], "full")
+    latest = packets.agg((F.max("ts") - F.expr(f"INTERVAL {lateness_minutes} MINUTES")).alias("closed"))
+    start, end = (F.coalesce(F.col(f"s.facts.{name}"), F.col(f"b.facts.{name}")) for name in ("window_start", "window_end"))
+    return both.join(F.broadcast(latest), end <= F.col("closed")).select(
+        "device_id", "window_no", start.alias("window_start"), end.alias("window_end"), "rms",
+        F.col("s.facts").isNotNull().alias("in_stream"), F.col("b.facts").isNotNull().alias("in_batch"),
+        F.coalesce(F.col("s.facts") == F.col("b.facts"), F.lit(False)).alias("same"),
+    )

@@ -37,7 +37,7 @@ _PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "local_phone": r"(?<![0-9+(.-])(?<![0-9]\x20)(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
-    "secret": r"(?:\b(?:password|passwd|secret|token|api_key)\x20?[=:]\x20?\"?[A-Za-z0-9]{12,64}+\"?)|\bAKIA[0-9A-Z]{16}\b",
+    "secret": r"(?:\b(?i:password|passwd|secret|token|api_key)\x20?[=:]\x20?\"?[A-Za-z0-9]{12,}+\"?)|\bAKIA[0-9A-Z]{16}\b",
 }
 #: A cheap test that a text may hold the kind at all.
 _HINTS = {"email": "@", "phone": "+"}

@@ -16,7 +16,8 @@ from clipworks.operators.quality import QualityLimits
 from clipworks.plans.corpus import _EXPECTED, _TARGET_ROWS
 from clipworks.plans.tables import Corpus
 from clipworks.session import cut_lineage
-from clipworks.sources.sinks import require_rows, write_table
+from clipworks.sources.sinks import require_rows
+from clipworks.sources.versions import replace_table
 
 
 class CleaningInputs:
@@ -123,7 +124,7 @@ def clean_clips_job(
 ) -> DataFrame:
     """The cleaning job: target rows whose clip passed the decode and quality checks.
 
-    With ``output_dir`` it writes (as new tables) the cleaned clip table, the
+    With ``output_dir`` it replaces the cleaned clip table there, the
     decode failures, the quality table and the retention report, and returns the cleaned table
     as written.  When no clip passes it stops with an error, before any write.
     """
@@ -134,11 +135,10 @@ def clean_clips_job(
     if output_dir is None:
         return cleaned
     base = output_dir.rstrip("/")
-    write_table(quality, f"{base}/clip_quality")
-    write_table(ops.failures(inputs.validation()), f"{base}/decode_failures")
-    path = write_table(cleaned, f"{base}/cleaned_clips")
-    written = spark.read.parquet(path)
-    write_table(ops.retention_by_class(inputs.rows, written), f"{base}/retention_by_class")
+    replace_table(quality, f"{base}/clip_quality")
+    replace_table(ops.failures(inputs.validation()), f"{base}/decode_failures")
+    written = replace_table(cleaned, f"{base}/cleaned_clips")
+    replace_table(ops.retention_by_class(inputs.rows, written), f"{base}/retention_by_class")
     return written
 
 

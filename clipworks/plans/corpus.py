@@ -1,8 +1,7 @@
 """Corpus jobs: check, filter and profile the clip metadata against the folder listing.
 
 Every job takes ``(spark, data_dir)`` (a folder holding the corpus tables) and returns a
-DataFrame.  Jobs that persist a table take an ``output_dir`` and write new tables there
-(an existing table at the same place stops the job instead of being replaced).  The ``*_SQL`` constants state each result in plain SQL over the same
+DataFrame.  Jobs that persist a table take an ``output_dir``.  The ``*_SQL`` constants state each result in plain SQL over the same
 tables (as views named like the tables); the test-suite runs them in DuckDB to check the
 Spark plans.
 """
@@ -13,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipworks.operators import corpus as ops
+from clipworks.operators import repair
 from clipworks.plans.tables import Corpus
+from clipworks.session import cut_lineage
 from clipworks.sources.sinks import require_rows, write_table
+from clipworks.sources.versions import replace_table
 
 # Target rows: metadata rows whose class equals a target class exactly.
 _TARGET_ROWS = "SELECT m.*, t.target_class_id FROM clip_meta m JOIN target_classes t ON m.class = t.class"
 
 
 def filter_target_clips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep metadata rows of the target classes with their numeric id; write them when ``output_dir`` is given.
+    """Keep metadata rows of the target classes with their numeric id; with ``output_dir`` they replace the ``filtered_clips`` table there.
 
     Stops with :class:`~clipworks.sources.sinks.EmptyResultError`, before any write, when no row is kept.
     """
@@ -30,8 +32,7 @@ def filter_target_clips(spark: SparkSession, data_dir: str, output_dir: str | No
     require_rows(kept, "filter_target_clips")
     if output_dir is None:
         return kept
-    path = write_table(kept, f"{output_dir.rstrip('/')}/filtered_clips")
-    return spark.read.parquet(path)
+    return replace_table(kept, f"{output_dir.rstrip('/')}/filtered_clips")
 
 
 FILTER_TARGET_CLIPS_SQL = f"""
@@ -327,3 +328,40 @@ SELECT fsID, count(DISTINCT fold) AS n_folds, list_sort(list_distinct(list(fold)
 FROM clip_meta WHERE fsID IS NOT NULL AND fold IS NOT NULL
 GROUP BY fsID HAVING count(DISTINCT fold) >= 2
 """
+
+
+def repair_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every clip name with the class, recording and file that can be made out for it, and whether that makes it usable.
+
+    With ``output_dir`` the clips that stay unusable are written with the reason.
+    """
+    c = Corpus(spark, data_dir)
+    result = repair.repaired_metadata(c.clip_meta, c.clip_files, c.target_classes, existing_files(spark, data_dir))
+    if output_dir is not None:
+        result = cut_lineage(result)
+        replace_table(repair.unusable(result), f"{output_dir.rstrip('/')}/unusable_clips")
+    return result
+
+
+REPAIR_METADATA_SQL = f"""
+WITH corpus AS (
+  SELECT class, row_number() OVER (ORDER BY class) - 1 AS number FROM (SELECT class FROM target_classes UNION SELECT '{repair.UNUSED_CLASS}')
+), evidence AS (
+  SELECT slice_file_name AS name, CAST(classID AS BIGINT) AS number, fsID AS source FROM clip_meta
+  UNION ALL SELECT slice_file_name, number, NULL FROM clip_meta JOIN corpus USING (class)
+  UNION ALL SELECT slice_file_name, TRY_CAST(regexp_extract(slice_file_name, '^([0-9]+)-([0-9]+)-', 2) AS BIGINT),
+                   TRY_CAST(regexp_extract(slice_file_name, '^([0-9]+)-([0-9]+)-', 1) AS BIGINT) FROM clip_meta
+), agreed AS (
+  SELECT name, CASE WHEN count(DISTINCT number) = 1 THEN min(number) END AS number, CASE WHEN count(DISTINCT source) = 1 THEN min(source) END AS source
+  FROM evidence GROUP BY name
+), files AS (
+  SELECT path, TRY_CAST(regexp_extract(path, '^audio/fold(-?[0-9]+)/', 1) AS BIGINT) AS n FROM clip_files
+), located AS (
+  SELECT DISTINCT ON (name) name, path FROM agreed JOIN files ON path = 'audio/fold' || n || '/' || name
+  ORDER BY name, (name, n) IN (SELECT (slice_file_name, fold) FROM clip_meta WHERE fold IS NOT NULL) DESC, n
+)
+SELECT name AS slice_file_name, source AS "fsID", CAST(c.number AS INTEGER) AS "classID", c.class, l.path,
+       l.path IS NOT NULL AND coalesce(c.class IN (SELECT class FROM target_classes), false) AS usable,
+       name IN (SELECT slice_file_name FROM ({EXISTING_FILES_SQL})) AS was_usable
+FROM agreed a LEFT JOIN corpus c USING (number) LEFT JOIN located l USING (name)
+"""

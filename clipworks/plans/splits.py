@@ -14,7 +14,7 @@ from clipworks.operators import split as ops
 from clipworks.plans.cleaning import _QUALITY, CleaningInputs
 from clipworks.schemas import CLIP_META_COLUMNS
 from clipworks.session import cut_lineage
-from clipworks.sources.sinks import write_table
+from clipworks.sources.versions import replace_table
 
 
 def split_rows(spark: SparkSession, data_dir: str, seed: int = 42, materialise: bool = True) -> DataFrame:
@@ -28,7 +28,7 @@ def split_rows(spark: SparkSession, data_dir: str, seed: int = 42, materialise:
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42, output_dir: str | None = None) -> DataFrame:
     """The 70/20/10 split with exact per-(class, fold) quotas.
 
-    With ``output_dir`` the split is written partitioned by ``split`` (as a new table)
+    With ``output_dir`` the split replaces the one there, partitioned by ``split``,
     together with the split shares and the class-by-split table, and the written
     table is returned, so later jobs prune to the split they read.
     """
@@ -36,10 +36,9 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42, output_
     if output_dir is None:
         return labelled
     base = output_dir.rstrip("/")
-    path = write_table(labelled, f"{base}/splits", partition_by=["split"])
-    written = spark.read.parquet(path).select(*CLIP_META_COLUMNS, "split")
-    write_table(ops.split_shares(written), f"{base}/split_shares")
-    write_table(ops.class_by_split(written), f"{base}/class_by_split")
+    written = replace_table(labelled, f"{base}/splits", partition_by=["split"]).select(*CLIP_META_COLUMNS, "split")
+    replace_table(ops.split_shares(written), f"{base}/split_shares")
+    replace_table(ops.class_by_split(written), f"{base}/class_by_split")
     return written
 
 

@@ -12,6 +12,7 @@ from clipworks.plans import cleaning, embeddings, models, packets, scores, split
 from clipworks.plans import corpus as corpus_jobs
 from clipworks.schemas import CLIP_META
 from clipworks.sources.sinks import EmptyResultError, write_table
+from clipworks.sources.versions import read_current
 
 META_COLS = [f.name for f in CLIP_META.fields]
 
@@ -213,15 +214,24 @@ def test_split_leakage_matches_the_split(spark, request, which):
     assert got == want
 
 
-def test_jobs_write_new_tables_and_never_replace_them(spark, data_dir, out_dir):
+def test_jobs_replace_their_earlier_tables(spark, data_dir, small_dir, out_dir):
+    earlier = cleaning.clean_clips_job(spark, small_dir, output_dir=out_dir)
+    count = earlier.count()
     cleaned = cleaning.clean_clips_job(spark, data_dir, output_dir=out_dir)
-    assert cleaned.count() == cleaning.clean_clips_job(spark, data_dir).count()
+    assert cleaned.count() == cleaning.clean_clips_job(spark, data_dir).count() != count
+    assert read_current(spark, f"{out_dir}/cleaned_clips").count() == cleaned.count()
+    assert earlier.count() == count  # whoever still reads the earlier table keeps it
     labelled = splits.stratified_split(spark, data_dir, output_dir=out_dir)
     assert labelled.count() == splits.split_rows(spark, data_dir).count()
-    assert spark.read.parquet(f"{out_dir}/retention_by_class").count() > 0
+    assert read_current(spark, f"{out_dir}/retention_by_class").count() > 0
+
+
+def test_other_tables_are_never_overwritten(spark, out_dir):
+    rows = spark.range(3)
+    write_table(rows, f"{out_dir}/numbers")
     with pytest.raises(Exception):
-        write_table(cleaned, f"{out_dir}/cleaned_clips")
-    assert spark.read.parquet(f"{out_dir}/cleaned_clips").count() == cleaned.count()
+        write_table(rows.limit(1), f"{out_dir}/numbers")
+    assert spark.read.parquet(f"{out_dir}/numbers").count() == 3
 
 
 def test_saved_forest_scores_like_the_fitted_one(spark, data_dir, out_dir):
@@ -278,7 +288,7 @@ def test_fitted_models_are_evaluated_on_their_own_scores(spark, data_dir, out_di
 def test_writing_jobs_store_what_they_return(spark, data_dir, out_dir):
     stored = corpus_jobs.filter_target_clips(spark, data_dir, output_dir=out_dir)
     assert stored.count() == corpus_jobs.filter_target_clips(spark, data_dir).count()
-    assert spark.read.parquet(f"{out_dir}/filtered_clips").count() == stored.count()
+    assert read_current(spark, f"{out_dir}/filtered_clips").count() == stored.count()
     accuracy = scores.evaluate_stored_scores(spark, data_dir, output_dir=out_dir)
     for table in ("model_accuracy", "per_class_accuracy", "confusion_matrix", "classification_report", "model_recommendation"):
         assert spark.read.parquet(f"{out_dir}/{table}").count() > 0

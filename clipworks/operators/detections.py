@@ -1,10 +1,12 @@
-"""Post-processing of live detections: smoothing over the last decisions and the latest per device."""
+"""Post-processing of live detections: smoothing over the last decisions, episodes of one sound, and the latest per device."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipworks.operators.runs import run_starts
+
 
 BLOCK = 4096
 
@@ -53,6 +55,21 @@ def smoothed(detections: DataFrame, last: int = 5, block: int = BLOCK) -> DataFr
     )
 
 
+def episodes(decisions: DataFrame, seconds: float = 3.0) -> DataFrame:
+    """Longest runs of a device's smoothed decisions with consecutive window numbers and one class.
+
+    ``decisions`` holds ``device_id, window_no, window_start, smoothed_class, smoothed_confidence``, each window once; it is read three times.  An
+    episode's confidence is the largest of its decisions, and it ends ``seconds`` after the start of its last window.
+    """
+    runs = run_starts(decisions, ["device_id", "smoothed_class"], "window_no")
+    return runs.groupBy("device_id", F.col("run_start").alias("first_window"), F.col("smoothed_class").alias("sound_class")).agg(
+        F.max("window_no").alias("last_window"),
+        F.min_by("window_start", "window_no").alias("started"),
+        (F.max_by("window_start", "window_no") + F.expr(f"INTERVAL {round(seconds * 1_000_000)} MICROSECONDS")).alias("ended"),
+        F.max("smoothed_confidence").alias("confidence"),
+    ).select("device_id", "first_window", "last_window", "started", "ended", "sound_class", "confidence")
+
+
 def latest(detections: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most recent detections of each device (rank 1 = latest), all columns kept.
 

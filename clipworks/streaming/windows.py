@@ -1,10 +1,10 @@
 """Structured Streaming form of the live windowing.
 
-Packets are read as a stream in arrival order.  Each packet is copied to the one or two
-count-based windows it belongs to, and the state of a window is kept under its device and number
+Packets are read as a stream in arrival order.  Each packet is copied to the
+windows it belongs to, and the state of a window is kept under its device and number
 alone: clocks that drift or jitter never split it.  The state holds the first arrival of every packet, however often it is
-delivered.  Once the watermark passes the window's start, the window is closed: it is emitted, once, if all 47 packets are
-present and complete, and its state goes.  Progress and state live under the
+delivered.  Once the watermark passes the capture time of the window's last packet, the window is closed: it is emitted, once, and its state
+goes; it counts as full if all its packets are present and complete.  Progress and state live under the
 checkpoint folder, so a stopped query resumes without duplicates or loss.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clipworks.functions import signal as S
 from clipworks.operators.packets import WindowGeometry, packet_windows, valid_packets
+from clipworks.operators.windows import WindowLayout
 from clipworks.schemas import AUDIO_PACKETS
 from clipworks.session import work_dir
 from clipworks.sources.tables import read_table
@@ -42,52 +43,68 @@ def read_packet_stream(spark: SparkSession, data_dir: str, table: str = "audio_p
     )
 
 
-def window_stream(packets: DataFrame, g: WindowGeometry = WindowGeometry(), lateness: str = "10 minutes", packet_ms: int = 64) -> DataFrame:
-    """Closed full windows of a packet stream: ``device_id, window_no, window_start, window_end, samples``."""
-    seq = F.col("seq")
-    lo = F.greatest(F.lit(0).cast("bigint"), F.ceil((seq - (g.window_packets - 1)) / g.hop_packets).cast("bigint"))
-    hi = F.floor(seq / g.hop_packets).cast("bigint")
-    members = packets.withWatermark("ts", lateness).select(
+def closed_windows(packets: DataFrame, g: WindowLayout = WindowLayout(), lateness: str = "10 minutes") -> DataFrame:
+    """Every window of a packet stream, once no packet of it can come in time: ``device_id, window_no, window_start, rms, samples``.
+
+    The streaming form of :func:`clipworks.operators.windows.cut_windows`.  A window that lacks packets comes too, without start, loudness and samples, so
+    that later stages know it is not to be waited for.
+    """
+    begin = F.col("seq") * g.packet_len - g.first
+    lowest = F.greatest(F.lit(0).cast("long"), F.floor((begin - g.length) / g.hop) + 1)
+    highest = F.floor((begin + g.packet_len - 1) / g.hop)
+    members = packets.withWatermark("ts", lateness).where(highest >= lowest).select(
         "device_id",
-        F.explode(F.sequence(lo, hi)).alias("window_no"),
+        F.explode(F.sequence(lowest, highest)).alias("window_no"),
         "seq",
         "ts",
         F.unix_micros("ts").alias("captured"),
         F.coalesce(F.unix_micros("received_at"), F.lit(0)).alias("arrived"),
         "pcm",
     )
+    packet_us = g.packet_len * 1_000_000 // g.sample_rate
 
     def assemble(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         first = {}
         if state.exists:
             for seq, arrived, captured, pcm in zip(*state.get):
                 first[seq] = (arrived, captured, pcm)
+        begin = g.first + key[1] * g.hop
+        wanted = range(begin // g.packet_len, (begin + g.length - 1) // g.packet_len + 1)
         if state.hasTimedOut:
             state.remove()
-            wanted = range(key[1] * g.hop_packets, key[1] * g.hop_packets + g.window_packets)
+            start = rms = samples = None
             if all(k in first and len(first[k][2]) == 2 * g.packet_len for k in wanted):
+                offset = begin - wanted[0] * g.packet_len
                 pcm = np.frombuffer(b"".join(first[k][2] for k in wanted), np.int16)
-                start = pd.Timestamp(first[wanted[0]][1] + g.head_ms * 1000, unit="us")
-                samples = (pcm[g.drop_head : g.drop_head + g.window_len] / 32768).astype(np.float32)
-                yield pd.DataFrame({"device_id": [key[0]], "window_no": [key[1]], "window_start": [start], "window_end": [start + pd.Timedelta(milliseconds=g.window_ms)], "samples": [samples]})
+                samples = (pcm[offset : offset + g.length] / 32768).astype(np.float32)
+                rms = float(np.sqrt(np.mean(np.square(samples, dtype=np.float64))))
+                start = pd.Timestamp(first[wanted[0]][1] + offset * 1_000_000 // g.sample_rate, unit="us")
+            yield pd.DataFrame({"device_id": [key[0]], "window_no": [key[1]], "window_start": pd.Series([start], dtype="datetime64[us]"), "rms": pd.Series([rms], dtype="float64"), "samples": [samples]})
             return
         for part in parts:
             for seq, arrived, captured, pcm in zip(part["seq"], part["arrived"], part["captured"], part["pcm"]):
                 if seq not in first or arrived < first[seq][0]:
                     first[int(seq)] = (int(arrived), int(captured), b"" if pcm is None else np.asarray(pcm, np.int16).tobytes())
         state.update(tuple(map(list, zip(*((k, *v) for k, v in sorted(first.items()))))))
-        begin = min(v[1] - (k - key[1] * g.hop_packets) * packet_ms * 1000 for k, v in first.items()) // 1000
-        state.setTimeoutTimestamp(max(int(begin), state.getCurrentWatermarkMs() + 1))
+        last = min(captured + (wanted[-1] - k) * packet_us for k, (_, captured, _) in first.items()) // 1000
+        state.setTimeoutTimestamp(max(int(last), state.getCurrentWatermarkMs() + 1))
 
     return members.groupBy("device_id", "window_no").applyInPandasWithState(
         assemble,
-        WINDOWS,
+        "device_id string, window_no bigint, window_start timestamp, rms double, samples array<float>",
         "seq array<bigint>, arrived array<bigint>, captured array<bigint>, pcm array<binary>",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
 
 
+def window_stream(packets: DataFrame, g: WindowGeometry = WindowGeometry(), lateness: str = "10 minutes") -> DataFrame:
+    """Closed full windows of a packet stream: ``device_id, window_no, window_start, window_end, samples``."""
+    layout = WindowLayout(g.window_len, g.hop_packets * g.packet_len, g.drop_head, g.packet_len, g.sample_rate)
+    end = F.col("window_start") + F.expr(f"INTERVAL {g.window_ms} MILLISECONDS")
+    return closed_windows(packets, layout, lateness).where("samples IS NOT NULL").select("device_id", "window_no", "window_start", end.alias("window_end"), "samples")
+
+
 def packet_issue_stream(packets: DataFrame, packet_len: int = 1024, lateness: str = "10 minutes", block: int = 256) -> DataFrame:
     """Unusable packets of a stream: without payload, with a short one, or delivered before.
 

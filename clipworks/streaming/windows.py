@@ -100,9 +100,8 @@ def closed_windows(packets: DataFrame, g: WindowLayout = WindowLayout(), latenes
 
 def window_stream(packets: DataFrame, g: WindowGeometry = WindowGeometry(), lateness: str = "10 minutes") -> DataFrame:
     """Closed full windows of a packet stream: ``device_id, window_no, window_start, window_end, samples``."""
-    layout = WindowLayout(g.window_len, g.hop_packets * g.packet_len, g.drop_head, g.packet_len, g.sample_rate)
     end = F.col("window_start") + F.expr(f"INTERVAL {g.window_ms} MILLISECONDS")
-    return closed_windows(packets, layout, lateness).where("samples IS NOT NULL").select("device_id", "window_no", "window_start", end.alias("window_end"), "samples")
+    return closed_windows(packets, g.layout, lateness).where("samples IS NOT NULL").select("device_id", "window_no", "window_start", end.alias("window_end"), "samples")
 
 
 def packet_issue_stream(packets: DataFrame, packet_len: int = 1024, lateness: str = "10 minutes", block: int = 256) -> DataFrame:

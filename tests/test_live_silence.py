@@ -115,6 +115,21 @@ def test_streaming_monitor_resumes_without_repeats(spark, packets_dir, tmp_path)
     assert first == again > 0
 
 
+def test_notices_do_not_depend_on_files_and_batches(spark, packets_dir, tmp_path):
+    whole = {tuple(r) for r in silence.silence_notice_stream(spark, packets_dir, str(tmp_path / "whole"), lateness="1 second").collect()}
+    table = pq.read_table(os.path.join(packets_dir, "audio_packets.parquet"))
+    numbers = table["seq"].to_numpy()
+    parts = tmp_path / "parts"
+    parts.mkdir()
+    for k in range(4):
+        part = table.filter(pa.array((numbers >= 250 * k) & (numbers < 250 * (k + 1))))
+        pq.write_table(part.take(pa.array(random.Random(k).sample(range(len(part)), len(part)))), parts / f"audio_packets-{k}.parquet")
+        if k == 1:
+            silence.silence_notice_stream(spark, str(parts), str(tmp_path / "dealt"), lateness="1 second")
+    dealt = silence.silence_notice_stream(spark, str(parts), str(tmp_path / "dealt"), lateness="1 second").collect()
+    assert whole and len(dealt) == len(whole) and {tuple(r) for r in dealt} == whole
+
+
 def test_windows_take_first_arrivals_with_complete_payloads(spark, packets_dir):
     t0 = dt.datetime(2026, 5, 4, 8, 0, 0)
     # Made-up packets: seq 3 arrives first without payload and again complete; seq 30 arrives

@@ -4,12 +4,14 @@ Vectors are stored twice: as coarse cells (six bits a component, with a cell wid
 first scans the cells, which bound every score from both sides, and learns how good its k-th result is at least.  It then reads exact
 vectors in the order of their upper bounds until no remaining bound can reach the results it has.
 
-Queries are taken in blocks of bounded size; every block meets all vectors, where they lie.
+The file is dealt into groups of bounded size.  A task holds one group and lets all queries pass by; the best of a query's results from every group are
+its answer.  Neither vectors nor queries pass through the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 
 from clipworks.llm.storage import stored
 
-BLOCK_QUERIES = 2048
+GROUP_BYTES = 64 << 20  # of exact vectors in one group
+BLOCK_QUERIES = 512
+BLOCK_VECTORS = 4096
 CELLS = 32  # on each side of zero
 SCALE = 256
 _EXACT = float(2**53)
@@ -63,13 +67,12 @@ def _matrix(column: pa.Array, size: int, kind: type) -> np.ndarray:
 
 
 class _Queries:
-    """One block of queries of equal length."""
+    """Some queries of equal length."""
 
-    def __init__(self, rows: list, size: int):
-        self.rows = np.array([r["row"] for r in rows], np.int64)
-        self.ids = np.array([r["vec_id"] for r in rows], np.int64)
+    def __init__(self, rows: pa.RecordBatch, size: int):
+        self.rows, self.ids = rows.column("row").to_numpy(), rows.column("vec_id").to_numpy()
         self.size = size
-        self.exact = np.frombuffer(b"".join(bytes(r["exact"]) for r in rows), np.float64).reshape(len(rows), size)
+        self.exact = _matrix(rows.column("exact"), size, np.float64)
         self.above, self.below = np.maximum(self.exact, 0).sum(axis=1), np.minimum(self.exact, 0).sum(axis=1)
 
     def bounds(self, cells: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,86 +89,77 @@ class _Queries:
         return [max(-_MOST, min(_MOST, sum(a * int(b) for a, b in zip(whole, row)))) for row in exact]
 
 
-def _parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), 2048):
-            part = batch.slice(at, 2048)
-            part = part.filter(pa.array(part.column("size").to_numpy() == size))
-            if len(part):
-                yield part
-
-
-def _search(file: DataFrame, queries: _Queries, k: int) -> DataFrame:
-    """The best rows of one block of queries among all vectors of the same length."""
-    context = file.sparkSession.sparkContext
-    block = context.broadcast(queries)
-
-    def floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        q = block.value
-        best = np.full((k, len(q.rows)), -np.inf)
-        for part in _parts(batches, q.size):
-            low, _ = q.bounds(_matrix(part.column("cells"), q.size, np.int8), part.column("width").to_numpy())
-            low[part.column("vec_id").to_numpy()[:, None] == q.ids] = -np.inf
-            best = np.sort(np.concatenate([best, low]), axis=0)[-k:]
-        number = np.tile(np.arange(len(q.rows)), k)
-        known = np.isfinite(best.ravel())
-        yield pa.RecordBatch.from_arrays([pa.array(number[known]), pa.array(best.ravel()[known])], ["query", "low"])
-
-    each = file.select("size", "vec_id", "width", "cells").mapInArrow(floors, "query long, low double")
-    last = Window.partitionBy("query").orderBy(F.desc("low"))
-    enough = each.withColumn("place", F.row_number().over(last)).where(F.col("place") == k).select("query", "low").collect()
-    least = np.full(len(queries.rows), -np.inf)
-    for r in enough:
-        least[r["query"]] = r["low"]
-    floor = context.broadcast(least)
-
-    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        q, least = block.value, floor.value
-        results: list[list[tuple[int, int]]] = [[] for _ in q.rows]
-        for part in _parts(batches, q.size):
-            ids = part.column("vec_id").to_numpy()
-            _, high = q.bounds(_matrix(part.column("cells"), q.size, np.int8), part.column("width").to_numpy())
-            vectors = None
-            reach = (high >= least) & (ids[:, None] != q.ids)
+class _Vectors:
+    """The vectors of equal length in one group."""
+
+    def __init__(self, parts: list[pa.RecordBatch], size: int):
+        self.ids = np.concatenate([p.column("vec_id").to_numpy() for p in parts])
+        self.width = np.concatenate([p.column("width").to_numpy() for p in parts])
+        self.cells = np.frombuffer(b"".join(c for p in parts for c in p.column("cells").to_pylist()), np.int8).reshape(len(self.ids), size)
+        self.exact = np.frombuffer(b"".join(c for p in parts for c in p.column("exact").to_pylist()), np.float64).reshape(len(self.ids), size)
+
+    def _bounds(self, q: _Queries) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        for at in range(0, len(self.ids), BLOCK_VECTORS):
+            part = slice(at, at + BLOCK_VECTORS)
+            yield at, self.ids[part, None] != q.ids, *q.bounds(self.cells[part].astype(np.float64), self.width[part])
+
+    def best(self, q: _Queries, k: int) -> list[tuple[int, int, int, int]]:
+        """``query row, query id, vector id, score`` of the ``k`` best vectors for each query."""
+        least = np.full((k, len(q.ids)), -np.inf)
+        for _, other, low, _ in self._bounds(q):
+            least = np.sort(np.concatenate([least, np.where(other, low, -np.inf)]), axis=0)[-k:]
+        results: list[list[tuple[int, int]]] = [[] for _ in q.ids]
+        for first, other, _, high in self._bounds(q):
+            reach = other & (high >= least[0])
             for number in np.flatnonzero(reach.any(axis=0)):
                 rows = np.flatnonzero(reach[:, number])
                 rows = rows[np.argsort(-high[rows, number], kind="stable")]
-                vectors = _matrix(part.column("exact"), q.size, np.float64) if vectors is None else vectors
                 own = results[number]
                 for at in range(0, len(rows), 4 * k):
                     near = rows[at : at + 4 * k]
                     if len(own) == k and high[near[0], number] < -own[-1][0]:
                         break
-                    own.extend(zip([-s for s in q.scores(number, vectors[near])], ids[near].tolist()))
+                    own.extend(zip([-s for s in q.scores(number, self.exact[first + near])], self.ids[first + near].tolist()))
                     own.sort()
                     del own[k:]
-        found = [(int(q.rows[n]), int(q.ids[n]), i, -s) for n, own in enumerate(results) for s, i in own]
-        columns = zip(*found) if found else ([], [], [], [])
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_row", "query_id", "vec_id", "score"])
+        return [(row, query, vector, -score) for row, query, own in zip(q.rows.tolist(), q.ids.tolist(), results) for score, vector in own]
 
-    return file.select("size", "vec_id", "width", "cells", "exact").mapInArrow(exact, "query_row long, query_id long, vec_id long, score long")
 
-
-def nearest(file: DataFrame, queries: Column, k: int = 5, block: int = BLOCK_QUERIES) -> DataFrame:
+def nearest(file: DataFrame, queries: Column, k: int = 5, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` highest inner products of each query row of an approximation file.
 
     ``queries`` selects the query rows.  A query never meets vectors under its own id; equal scores go to the smaller id, and a query with
     fewer than ``k`` others gets them all.  Vectors of different lengths are not compared.  Scores beyond 64 bits are
     held at the limit.  Repeated query rows are answered one by one.
     """
-    results, waiting = [], {}
-
-    def answer(size: int) -> None:
-        results.append(_search(file, _Queries(waiting.pop(size), size), k))
-
-    for r in file.where(queries).select("row", "vec_id", "size", "exact").toLocalIterator():
-        waiting.setdefault(r["size"], []).append(r)
-        if len(waiting[r["size"]]) == block:
-            answer(r["size"])
-    for size in list(waiting):
-        answer(size)
-    found = file.sparkSession.createDataFrame([], "query_row long, query_id long, vec_id long, score long")
-    for part in results:
-        found = found.unionByName(part)
+    values = file.agg(F.sum("size")).first()[0] or 0
+    groups = values * 8 // group_bytes + 1
+    columns = ["row", "vec_id", "size", "width", "cells", "exact"]
+    vectors = file.select(F.pmod(F.xxhash64("row"), F.lit(groups)).alias("group"), F.lit(False).alias("asked"), *columns)
+    asked = file.where(queries).withColumn("cells", F.lit(b"")).select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"), F.lit(True).alias("asked"), *columns)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, waiting, held = None, {}, {}
+        for batch in batches:
+            kinds = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("group", "asked", "size")])
+            for a, b in pairwise([0, *(np.flatnonzero((np.diff(kinds) != 0).any(axis=0)) + 1).tolist(), len(batch)]):
+                if a == b:
+                    continue
+                number, is_query, size = kinds[:, a].tolist()
+                if number != group:
+                    group, waiting, held = number, {}, {}
+                if not is_query:
+                    waiting.setdefault(size, []).append(batch.slice(a, b - a))
+                    continue
+                if size in waiting:
+                    held[size] = _Vectors(waiting.pop(size), size)
+                for at in range(a, b if size in held else a, BLOCK_QUERIES):
+                    found = held[size].best(_Queries(batch.slice(at, min(BLOCK_QUERIES, b - at)), size), k)
+                    results = zip(*found) if found else ([], [], [], [])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in results], ["query_row", "query_id", "vec_id", "score"])
+
+    # Vectors come before the queries of their group.
+    dealt = vectors.unionByName(asked).repartition(groups, "group").sortWithinPartitions("group", "asked", "size")
+    found = dealt.mapInArrow(search, "query_row long, query_id long, vec_id long, score long")
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

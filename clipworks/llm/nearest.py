@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clipworks.llm.storage import stored
 
-GROUP_BYTES = 64 << 20  # of exact vectors in one group
+GROUP_BYTES = 8 << 20  # of exact vectors in one group
 BLOCK_QUERIES = 512
 BLOCK_VECTORS = 4096
 CELLS = 32  # on each side of zero

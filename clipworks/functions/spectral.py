@@ -8,6 +8,8 @@ Nothing here shuffles: each clip is processed where its row already is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clipworks.functions import signal as S
+from clipworks.functions.parts import in_parts
 
 FRAME_LENGTH = 2048
 HOP = 512
@@ -93,9 +96,10 @@ def _features_of(x, rate) -> dict:
 
 
 @F.pandas_udf(FRAME_FEATURES)
-def frame_features(samples: pd.Series, rate: pd.Series) -> pd.DataFrame:
+def frame_features(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     """Per-frame RMS, zero-crossing rate, spectral centroid, roll-off and bandwidth of each clip."""
-    return pd.DataFrame([_features_of(x, r) for x, r in zip(samples, rate)], columns=FRAME_FEATURES.names)
+    for samples, rate in in_parts(batches):
+        yield pd.DataFrame([_features_of(x, r) for x, r in zip(samples, rate)], columns=FRAME_FEATURES.names)
 
 
 PEAK = T.StructType([T.StructField("peak_bin", T.IntegerType()), T.StructField("peak_magnitude", T.DoubleType())])

@@ -7,6 +7,7 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -288,3 +289,13 @@ def test_feature_jobs_on_the_odd_tables(spark, odd_dir):
     assert {r["clip_id"] for r in bands} == nonempty and {r["count"] for r in bands} == {7}
     resampled = cleaning.resample_clips(spark, odd_dir).collect()
     assert {r["clip_id"] for r in resampled if r["n_samples"] > 0} == nonempty
+
+
+def _parts(column_function, *columns) -> list[int]:
+    """Rows in each part that a function over clips hands back for one large batch."""
+    return [len(part) for part in column_function.func(iter([tuple(map(pd.Series, columns))]))]
+
+
+def test_converted_clips_are_handed_back_in_small_parts():
+    clips = [np.ones(200, np.float32)] * 40
+    assert _parts(TB.resampled, clips, [2000] * 40, [16000.0] * 40) == [16, 16, 8]

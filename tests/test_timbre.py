@@ -299,3 +299,8 @@ def _parts(column_function, *columns) -> list[int]:
 def test_converted_clips_are_handed_back_in_small_parts():
     clips = [np.ones(200, np.float32)] * 40
     assert _parts(TB.resampled, clips, [2000] * 40, [16000.0] * 40) == [16, 16, 8]
+
+
+def test_descriptions_of_clips_are_handed_back_in_small_parts():
+    clips = [np.sin(np.arange(300.0))] * 20
+    assert _parts(TB.descriptor_udf(22050.0, 3.0), clips, [4000] * 20) == [16, 4]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipworks.functions.parts import in_parts
 from clipworks.functions.timbre import resample
 
 EmbedFn = Callable[[np.ndarray], np.ndarray]
@@ -42,7 +43,7 @@ def frame_embedding_udf(load_network: Callable[[], EmbedFn]):
     @F.pandas_udf(FRAMES)
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         network = load_network()
-        for samples in batches:
+        for (samples,) in in_parts(batches):
             yield pd.Series([_frames(network, x) for x in samples])
 
     return embed
@@ -83,7 +84,7 @@ def clip_embedding_udf(load_network: Callable[[], EmbedFn], new_rate: float, sec
     @F.pandas_udf(FRAMES)
     def embed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         network = load_network()
-        for samples, rates in batches:
+        for samples, rates in in_parts(batches):
             yield pd.Series([_frames(network, fixed_clip(x, r, new_rate, seconds)) for x, r in zip(samples, rates)])
 
     return embed

@@ -6,6 +6,7 @@ import math
 import wave
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from clipworks.operators import inference
@@ -123,3 +124,9 @@ def test_handcrafted_accuracy_counts_agree_with_the_report(spark, data_dir):
                 want[(r["s"], model)] = (n + 1, k + int(rows[r["slice_file_name"]][f"{model}_class"] == r["c"]))
     assert {k: (v["n"], v["correct"]) for k, v in acc.items()} == want
     assert all(math.isclose(v["accuracy"], v["correct"] / v["n"]) for v in acc.values())
+
+
+def test_frame_vectors_are_handed_back_in_small_parts():
+    embed = inference.clip_embedding_udf(lambda: lambda clip: clip[:4].reshape(2, 2), 16000.0, 3.0)
+    batch = (pd.Series([np.ones(200, np.float32)] * 20), pd.Series([4000] * 20))
+    assert [len(part) for part in embed.func(iter([batch]))] == [16, 4]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clipworks.operators.packets import WindowGeometry
 from clipworks.operators.runs import run_starts
 from clipworks.session import work_dir
-from clipworks.streaming.windows import AVAILABLE_NOW, closed_windows, read_packet_stream
+from clipworks.streaming.windows import closed_windows, read_packet_stream, start_stream
 
 NOTICES = "device_id string, first_window bigint, window_no bigint, windows bigint, silent_from timestamp, silent_until timestamp"
 SILENT = "device_id string, window_no bigint, window_start timestamp"
@@ -66,19 +66,13 @@ def run_silence_monitor(
         still = runs.join(newest, ["device_id", "window_no"]).select("device_id", "first_window", F.col("window_no").alias("last_window"), "silent_from")
         written(still.unionByName(before.join(newest, "device_id", "left_anti")), "_state/open_runs", batch_id, OPEN_RUNS)
 
-    query = (
-        closed_windows(packets, g.layout, lateness)
-        .writeStream.foreachBatch(step)
-        .option("checkpointLocation", f"{base}/_checkpoints/silence")
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
-    query.awaitTermination()
+    windows = closed_windows(packets, g.layout, lateness)
+    start_stream(windows.writeStream.foreachBatch(step).option("checkpointLocation", f"{base}/_checkpoints/silence"), trigger=trigger).awaitTermination()
     return f"{base}/silence_notices"
 
 
 def silence_notice_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str = "10 minutes", files_per_trigger: int = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str = "10 minutes", files_per_trigger: int | None = None
 ) -> DataFrame:
     """The silence monitor over the packets of ``data_dir``; its notices read back from the sink.
 

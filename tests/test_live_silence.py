@@ -162,3 +162,20 @@ def test_streaming_windows_equal_the_batch_windows(spark, packets_dir, tmp_path)
     for k, r in stream.items():
         assert (r["window_start"], r["window_end"]) == (batch[k]["window_start"], batch[k]["window_end"])
         assert r["samples"] == batch[k]["samples"]
+
+
+def test_backlog_of_small_files_takes_few_batches_with_state_on_disk(spark, packets_dir, tmp_path):
+    table = pq.read_table(os.path.join(packets_dir, "audio_packets.parquet"))
+    backlog = tmp_path / "backlog" / "audio_packets.parquet"
+    backlog.mkdir(parents=True)
+    for k in range(5):
+        pq.write_table(table.slice(k * table.num_rows // 5, (k + 1) * table.num_rows // 5 - k * table.num_rows // 5), backlog / f"part-{k}.parquet")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    out = tmp_path / "out"
+    path = stream_windows.run_packet_windows(spark, str(tmp_path / "backlog"), str(out), lateness="10 seconds")
+    assert spark.read.schema(stream_windows.WINDOWS).parquet(path).count() > 0
+    progress = out / "_checkpoints" / "windows"
+    assert len(list((progress / "offsets").glob("[0-9]*"))) == 2  # the packets, then the windows that they closed
+    assert list((progress / "state").rglob("*.changelog"))
+    assert spark.conf.get(provider) == before

@@ -8,7 +8,7 @@ feature spaces.
 from __future__ import annotations
 
 import importlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipworks.functions.parts import in_parts
 from clipworks.operators import models as ops
 from clipworks.operators.inference import fixed_clip
 from clipworks.operators.split import class_weights
@@ -90,8 +91,9 @@ def fixed_clips(waves: DataFrame, rate: int, seconds: float) -> DataFrame:
     """``waves`` with ``samples`` brought to ``rate`` and to exactly ``seconds``, in place of ``sample_rate``; clips without samples go."""
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def fixed(samples: pd.Series, rates: pd.Series) -> pd.Series:
-        return pd.Series([fixed_clip(x, r, rate, seconds) for x, r in zip(samples, rates)])
+    def fixed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for samples, rates in in_parts(batches):
+            yield pd.Series([fixed_clip(x, r, rate, seconds) for x, r in zip(samples, rates)])
 
     heard = waves.where("sample_rate > 0 AND size(samples) > 0")
     return heard.withColumn("samples", fixed("samples", "sample_rate")).drop("sample_rate")

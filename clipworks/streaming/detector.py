@@ -10,7 +10,7 @@ is replayed after a restart overwrites its own output instead of duplicating it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clipworks.functions import signal as S
+from clipworks.functions.parts import in_parts
 from clipworks.operators import scoring
 from clipworks.session import work_dir
-from clipworks.streaming.windows import AVAILABLE_NOW
+from clipworks.streaming.windows import start_stream
 
 EmbedFn = Callable[[np.ndarray], np.ndarray]
 
@@ -47,8 +48,9 @@ def embedding_udf(embed: EmbedFn):
             return None
 
     @F.pandas_udf(FRAMES)
-    def frames_of(samples: pd.Series) -> pd.Series:
-        return pd.Series([one(x) for x in samples])
+    def frames_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for (samples,) in in_parts(batches):
+            yield pd.Series([one(x) for x in samples])
 
     return frames_of
 
@@ -161,13 +163,7 @@ def run_detections(spark: SparkSession, dets: DataFrame, output_dir: str | None
         batch.where("immediate").write.mode("overwrite").parquet(f"{base}/safety_alerts/batch_id={batch_id}")
         batch.unpersist()
 
-    query = (
-        dets.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", f"{base}/_checkpoints/detections")
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
-    query.awaitTermination()
+    start_stream(dets.writeStream.foreachBatch(sink).option("checkpointLocation", f"{base}/_checkpoints/detections"), trigger=trigger).awaitTermination()
     return base
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clipworks.operators import detections as ops
 from clipworks.session import work_dir
 from clipworks.sources.settings import LiveSettings
-from clipworks.streaming.windows import AVAILABLE_NOW, closed_windows
+from clipworks.streaming.windows import closed_windows, start_stream
 
 DECIDED = "device_id string, window_no bigint, window_start timestamp, sound_class string, confidence double"
 DECISIONS = f"{DECIDED}, smoothed_class string, smoothed_confidence double, frame_size int"
@@ -94,14 +94,8 @@ def run_alert_episodes(
         judged.unpersist()
         windows.unpersist()
 
-    query = (
-        closed_windows(packets, settings.layout, lateness)
-        .writeStream.foreachBatch(step)
-        .option("checkpointLocation", f"{base}/_checkpoints/episodes")
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
-    query.awaitTermination()
+    windows = closed_windows(packets, settings.layout, lateness)
+    start_stream(windows.writeStream.foreachBatch(step).option("checkpointLocation", f"{base}/_checkpoints/episodes"), trigger=trigger).awaitTermination()
     return base
 
 

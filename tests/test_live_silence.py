@@ -179,3 +179,15 @@ def test_backlog_of_small_files_takes_few_batches_with_state_on_disk(spark, pack
     assert len(list((progress / "offsets").glob("[0-9]*"))) == 2  # the packets, then the windows that they closed
     assert list((progress / "state").rglob("*.changelog"))
     assert spark.conf.get(provider) == before
+
+
+def test_parts_of_the_stream_state_follow_the_cores(spark, packets_dir, tmp_path):
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(4 * cores))
+    try:
+        stream_windows.run_packet_windows(spark, packets_dir, str(tmp_path / "stream"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(4 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name in os.listdir(tmp_path / "stream/_checkpoints/windows/state/0") if name.isdigit()]
+    assert 0 < len(parts) <= stream_windows.PARTS_PER_CORE * cores

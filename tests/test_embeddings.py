@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipworks.operators import embeddings as ops
+from clipworks.plans import embeddings as plans
 
 SCHEMA = "clip_id string, frame_no int, embedding array<float>"
 
@@ -60,3 +61,11 @@ def test_clips_pooled_apart_get_the_same_vectors(spark, monkeypatch, longest):
         ("mixed.wav", "mixed_width"),
         ("null.wav", "no_vector"),
     }
+
+
+def test_scaling_pools_frames_without_moving_partial_means(spark, small_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(plans, "cut_lineage", lambda df: stored.append(df) or df.localCheckpoint())
+    assert plans.feature_scaling(spark, small_dir).count() > 0
+    below = _exchanges(stored[0])
+    assert len(below) == 2 and not any("aggregate_metrics" in x for x in below), below

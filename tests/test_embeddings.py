@@ -69,3 +69,12 @@ def test_scaling_pools_frames_without_moving_partial_means(spark, small_dir, mon
     assert plans.feature_scaling(spark, small_dir).count() > 0
     below = _exchanges(stored[0])
     assert len(below) == 2 and not any("aggregate_metrics" in x for x in below), below
+
+
+def test_failed_clips_are_found_without_moving_partial_means(spark):
+    clips = {f"{n}.wav": [[1.0, float(n)], [3.0, 0.0]] for n in range(20)} | {"silent.wav": [[0.0, 0.0]] * 2, "null.wav": [None]}
+    frames = _frames(spark, clips).localCheckpoint()
+    failed = ops.failed_embeddings(frames, ops.mean_pooled(frames))
+    below = _exchanges(failed)
+    assert not any("partial_first" in x or "partial_aggregate_metrics" in x for x in below), below
+    assert {tuple(r) for r in failed.select("clip_id", "reason").collect()} == {("silent.wav", "zero_vector"), ("null.wav", "no_vector")}
